@@ -21,7 +21,10 @@ EPOCH_OFFSET_SECONDS = 18_000
 # Seconds beyond this magnitude cannot be a wall-clock time (about year 9900).
 _MAX_ABS_SECONDS = 2.5e11
 
-NTZ_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def ntz_epoch() -> Column:
+    """1970-01-01 00:00:00 as a wall-clock literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +49,7 @@ def seconds_to_wall_clock(seconds: Column | str, offset_seconds: int = EPOCH_OFF
     as a wall-clock ``timestamp_ntz``. NaN, infinite or absurd values give NULL."""
     s = _col(seconds)
     whole = F.when(F.abs(s) < _MAX_ABS_SECONDS, s.try_cast("bigint"))
-    return F.timestamp_add("SECOND", whole - F.lit(offset_seconds), NTZ_EPOCH)
+    return F.timestamp_add("SECOND", whole - F.lit(offset_seconds), ntz_epoch())
 
 
 def epoch_to_wall_clock(
@@ -65,7 +68,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds_of(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 of a wall-clock timestamp, as bigint."""
-    return F.timestamp_diff("SECOND", NTZ_EPOCH, _col(ts))
+    return F.timestamp_diff("SECOND", ntz_epoch(), _col(ts))
 
 
 def time_bucket(ts: Column | str, width_seconds: int) -> Column:
@@ -75,7 +78,7 @@ def time_bucket(ts: Column | str, width_seconds: int) -> Column:
 
 def bucket_start(bucket: Column | str, width_seconds: int) -> Column:
     """Wall-clock start of a bucket produced by :func:`time_bucket`."""
-    return F.timestamp_add("SECOND", _col(bucket) * F.lit(width_seconds), NTZ_EPOCH)
+    return F.timestamp_add("SECOND", _col(bucket) * F.lit(width_seconds), ntz_epoch())
 
 
 def add_seconds(ts: Column | str, seconds: int | Column) -> Column:
@@ -85,7 +88,7 @@ def add_seconds(ts: Column | str, seconds: int | Column) -> Column:
 
 def date_start(day: Column | str) -> Column:
     """Midnight of a date as a wall-clock timestamp."""
-    return F.timestamp_add("DAY", F.datediff(_col(day), F.lit("1970-01-01").cast("date")), NTZ_EPOCH)
+    return F.timestamp_add("DAY", F.datediff(_col(day), F.lit("1970-01-01").cast("date")), ntz_epoch())
 
 
 def format_wall_clock(ts: Column | str) -> Column:

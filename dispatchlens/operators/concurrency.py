@@ -23,13 +23,15 @@ from dispatchlens.functions.time import (
     date_start,
     epoch_seconds_of,
     seconds_between,
+    ntz_epoch,
     time_bucket,
 )
 from dispatchlens.operators.ordering import lead_in_order, running_aggregate
 
 DAY_SECONDS = 86_400
 # Stand-in end for open sessions when taking maxima (later than any real time).
-FAR_FUTURE = F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'")
+def far_future() -> F.Column:
+    return F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00'")
 
 
 def concurrency_timeline(sessions: DataFrame, bucket_width: int = DAY_SECONDS) -> DataFrame:
@@ -80,7 +82,7 @@ def peak_concurrency_daily(timeline: DataFrame, sessions: DataFrame) -> DataFram
     return best.select(
         "day",
         F.col("__b.open_sessions").cast("bigint").alias("peak_open_sessions"),
-        F.timestamp_add("SECOND", -F.col("__b.__neg"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias(
+        F.timestamp_add("SECOND", -F.col("__b.__neg"), ntz_epoch()).alias(
             "first_peak_at"
         ),
     )
@@ -101,7 +103,7 @@ def merged_intervals(
     busy key is still spread over many tasks.
     """
     d = intervals.where(F.col(start).isNotNull()).select(
-        *keys, F.col(start).alias("__s"), F.coalesce(F.col(end), FAR_FUTURE).alias("__e")
+        *keys, F.col(start).alias("__s"), F.coalesce(F.col(end), far_future()).alias("__e")
     )
     d = d.withColumns({"__pos": epoch_seconds_of("__s"), "__epos": epoch_seconds_of("__e")})
     prev = running_aggregate(d, keys, "__pos", bucket_width, ["__pos", "__epos"], "__epos", "__prev_end",
@@ -118,11 +120,11 @@ def merged_intervals(
         cond = cond & nxt[k].eqNullSafe(last_end[f"__k{i}"])
     j = nxt.join(last_end, cond, "left")
     piece_end = F.coalesce(F.col("next__prev_end"), F.col("__last_end"))
-    end_ts = F.timestamp_add("SECOND", piece_end, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    end_ts = F.timestamp_add("SECOND", piece_end, ntz_epoch())
     return j.select(
         *[nxt[k] for k in keys],
         F.col("__s").alias(start),
-        F.when(end_ts < FAR_FUTURE, end_ts).alias(end),
+        F.when(end_ts < far_future(), end_ts).alias(end),
     )
 
 
