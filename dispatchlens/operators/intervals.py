@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import epoch_seconds_of, time_bucket
 from dispatchlens.operators.ordering import running_aggregate
+from dispatchlens.operators.storage import cut_lineage
 from dispatchlens.sources.tables import CALL_COLUMNS
 
 HOUR_SECONDS = 3_600
@@ -173,11 +174,14 @@ def with_open_sessions(
     out: str = "total_number_of_agents",
     distinct_agents: bool = False,
     bucket_width: int = HOUR_SECONDS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Calls with ``out`` = sessions (or distinct agents) on shift at their pickup, 0 when
-    none or when the pickup is NULL. Each row is computed on its own."""
-    counts = open_sessions_at(calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
-    counts = counts.withColumnRenamed("pickup_timestamp", "__t")
+    none or when the pickup is NULL. Each row is computed on its own. ``counts`` may hold
+    the output of :func:`open_sessions_at` for these calls, computed beforehand."""
+    if counts is None:
+        counts = open_sessions_at(calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
+    counts = counts.toDF("__t", "__cnt")
     j = calls.join(counts, calls["pickup_timestamp"] == counts["__t"], "left")
     return j.select(*[calls[c] for c in calls.columns], F.coalesce(F.col("__cnt"), F.lit(0)).cast("bigint").alias(out))
 
@@ -194,8 +198,17 @@ def enrich_calls(
 
     Columns: the seven raw call columns, ``agent_id``, ``ring_timestamp``,
     ``pickup_timestamp``, ``call_duration_seconds``, ``total_number_of_agents``.
+
+    The on-shift counts -- one row per distinct pickup second, however many calls there
+    are -- are checkpointed to the shared folder; the latest pickup, which bounds how far
+    open sessions are listed, is read from that small table rather than from the calls.
     """
-    open_until = max_time(validated_calls, "pickup_timestamp")
-    counted = with_open_sessions(validated_calls, sessions, "total_number_of_agents", distinct_agents, bucket_width)
+    counts = cut_lineage(
+        open_sessions_at(validated_calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
+    )
+    open_until = max_time(counts, "pickup_timestamp")
+    counted = with_open_sessions(
+        validated_calls, sessions, "total_number_of_agents", distinct_agents, bucket_width, counts=counts
+    )
     attributed = attribute_calls(counted, sessions, bucket_width, on_overlap, open_until)
     return attributed.select(*ENRICHED_COLUMNS)

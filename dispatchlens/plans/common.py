@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlens.operators import cleaning, intervals, quality, sessions
+from dispatchlens.operators.storage import cut_lineage
 from dispatchlens.sources.tables import read_agent_activity, read_call_records
 
 
@@ -26,7 +27,10 @@ def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_sessions_of(spark: SparkSession, tables_dir: str, tie_order: str = "login_first") -> DataFrame:
-    return sessions.sessionize(raw_activity(spark, tables_dir), tie_order)
+    """Sessions of the log, checkpointed to the shared folder: several branches of every
+    enrichment plan read them, and the checkpoint keeps them from being rebuilt (or lost
+    with an executor) in each."""
+    return cut_lineage(sessions.sessionize(raw_activity(spark, tables_dir), tie_order))
 
 
 def validated_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
