@@ -158,3 +158,23 @@ def calls_in_progress_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_call_audit(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 20240601) -> DataFrame:
     """A repeatable random sample of up to ``k`` clean calls per station and pickup date."""
     return sampling.sample_per_group(clean(spark, tables_dir), k=k, seed=seed)
+
+
+CALLS_IN_PROGRESS_PEAK_SQL = f"""
+WITH {CLEAN_CALLS_CTE},
+c AS (
+  SELECT pickup_timestamp AS s, pickup_timestamp + to_seconds(call_duration_seconds) AS e
+  FROM clean_calls WHERE call_duration_seconds > 0 AND pickup_timestamp IS NOT NULL
+),
+hours AS (
+  SELECT DISTINCT h AS b FROM c,
+    LATERAL (SELECT unnest(generate_series(date_trunc('hour', s), date_trunc('hour', e - INTERVAL 1 SECOND),
+                                           INTERVAL 1 HOUR)) AS h)
+),
+instants AS (SELECT b, b AS t FROM hours UNION SELECT date_trunc('hour', s), s FROM c),
+levels AS (
+  SELECT i.b, count(c.s) AS n FROM instants i LEFT JOIN c ON c.s <= i.t AND i.t < c.e GROUP BY i.b, i.t
+),
+started AS (SELECT date_trunc('hour', s) AS b, count(*) AS k FROM c GROUP BY 1)
+SELECT l.b AS bucket_start, max(l.n) AS peak_calls, coalesce(max(st.k), 0) AS calls_started
+FROM levels l LEFT JOIN started st ON st.b = l.b GROUP BY l.b HAVING max(l.n) > 0"""
