@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import epoch_to_wall_clock
-from dispatchlens.operators.cleaning import incomplete_call
 
 
 def _known_stations(activity: DataFrame) -> DataFrame:
@@ -24,8 +23,13 @@ def flag_known_station(calls: DataFrame, activity: DataFrame, out: str = "__stat
     adaptive execution broadcasts when small; no station list passes through the driver.
     """
     known = _known_stations(activity)
-    j = calls.join(known, calls["call_taker_station_id"] == known["__known"], "left")
-    return j.select(*[calls[c] for c in calls.columns], F.col("__known").isNotNull().alias(out))
+    # Rows without a station never match; keeping them out of the join keeps them from
+    # all hashing to one task when the join is not broadcast.
+    keyed = calls.where(F.col("call_taker_station_id").isNotNull())
+    j = keyed.join(known, keyed["call_taker_station_id"] == known["__known"], "left")
+    matched = j.select(*[keyed[c] for c in calls.columns], F.col("__known").isNotNull().alias(out))
+    unkeyed = calls.where(F.col("call_taker_station_id").isNull()).withColumn(out, F.lit(False))
+    return matched.unionByName(unkeyed)
 
 
 def validate_stations(calls: DataFrame, activity: DataFrame) -> DataFrame:
@@ -102,7 +106,3 @@ def call_drop_reasons(calls: DataFrame, activity: DataFrame) -> DataFrame:
         .groupBy("ring_date", "reason")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
-
-
-def is_incomplete(calls: DataFrame) -> DataFrame:
-    return calls.withColumn("__incomplete", incomplete_call())
