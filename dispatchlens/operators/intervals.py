@@ -113,32 +113,36 @@ def attribute_calls(
     return joined.select(*[c[x] for x in calls.columns], "agent_id", "login_time")
 
 
-def _boundaries(sessions: DataFrame, distinct_agents: bool, bucket_width: int) -> DataFrame:
-    """Net change of the open count at each boundary time: ``t``, ``delta``.
+def _boundaries(sessions: DataFrame, distinct_agents: bool, bucket_width: int, key: str | None = None) -> DataFrame:
+    """Net change of the open count at each boundary time: ``t``, ``delta`` (and ``key``).
 
     Counting sessions: +1 at each login, -1 at each logout. Counting distinct agents: an
     agent's own sessions are first merged (running count per agent), and only its changes
     between zero and non-zero open sessions are kept.
     """
+    keys = [key] if key else []
     s = sessions.where(F.col("agent_id").isNotNull() & F.col("login_time").isNotNull())
-    ups = s.select("agent_id", F.col("login_time").alias("t"), F.lit(1).alias("delta"))
+    if key:
+        s = s.where(F.col(key).isNotNull())
+    ups = s.select(*keys, "agent_id", F.col("login_time").alias("t"), F.lit(1).alias("delta"))
     downs = s.where(F.col("logout_time").isNotNull()).select(
-        "agent_id", F.col("logout_time").alias("t"), F.lit(-1).alias("delta")
+        *keys, "agent_id", F.col("logout_time").alias("t"), F.lit(-1).alias("delta")
     )
     b = ups.unionByName(downs)
     if distinct_agents:
-        per_agent = b.groupBy("agent_id", "t").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
+        per_agent = b.groupBy(*keys, "agent_id", "t").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0)
         per_agent = per_agent.withColumn("__pos", epoch_seconds_of("t"))
         run = running_aggregate(
-            per_agent, ["agent_id"], "__pos", bucket_width, ["__pos"], "delta", "__open"
+            per_agent, [*keys, "agent_id"], "__pos", bucket_width, ["__pos"], "delta", "__open"
         )
         before = F.col("__open") - F.col("delta")
         b = run.select(
+            *keys,
             "t",
             (F.when((before == 0) & (F.col("__open") > 0), 1).when((before > 0) & (F.col("__open") == 0), -1)
              .otherwise(0)).alias("delta"),
         )
-    return b.groupBy("t").agg(F.sum("delta").alias("delta"))
+    return b.groupBy(*keys, "t").agg(F.sum("delta").alias("delta"))
 
 
 def open_sessions_at(
@@ -148,24 +152,33 @@ def open_sessions_at(
     out: str = "total_number_of_agents",
     distinct_agents: bool = False,
     bucket_width: int = HOUR_SECONDS,
+    key: tuple[str, str] | None = None,
 ) -> DataFrame:
     """For each distinct non-NULL ``time_col`` value of ``points``: how many sessions with a
     non-NULL agent are open then (``login <= t < logout``, open sessions never end), or
     how many distinct agents hold one when ``distinct_agents``. Returns ``time_col, out``.
+
+    With ``key=(points_column, sessions_column)`` the count is per key value -- e.g. the
+    sessions open at the call's own station -- and the result also has the points column.
     """
+    pk, sk = key if key else (None, None)
+    pkeys = [pk] if pk else []
     pts = (
-        points.select(F.col(time_col).alias("t"))
-        .where(F.col("t").isNotNull())
+        points.select(*pkeys, F.col(time_col).alias("t"))
+        .where(F.col("t").isNotNull() & (F.col(pk).isNotNull() if pk else F.lit(True)))
         .distinct()
-        .select("t", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("__kind"))
-    )
-    bnd = _boundaries(sessions, distinct_agents, bucket_width).select(
-        "t", F.col("delta").cast("bigint").alias("delta"), F.lit(0).alias("__kind")
+        .select(*pkeys, "t", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("__kind"))
     )
+    bnd = _boundaries(sessions, distinct_agents, bucket_width, sk)
+    if sk:
+        bnd = bnd.withColumnRenamed(sk, pk)
+    bnd = bnd.select(*pkeys, "t", F.col("delta").cast("bigint").alias("delta"), F.lit(0).alias("__kind"))
     # At equal times boundaries come first: a login at t counts, a logout at t does not.
     both = pts.unionByName(bnd).withColumn("__pos", epoch_seconds_of("t"))
-    run = running_aggregate(both, [], "__pos", bucket_width, ["__pos", "__kind"], "delta", out)
-    return run.where(F.col("__kind") == 1).select(F.col("t").alias(time_col), F.col(out).cast("bigint").alias(out))
+    run = running_aggregate(both, pkeys, "__pos", bucket_width, ["__pos", "__kind"], "delta", out)
+    return run.where(F.col("__kind") == 1).select(
+        *pkeys, F.col("t").alias(time_col), F.col(out).cast("bigint").alias(out)
+    )
 
 
 def with_open_sessions(

@@ -233,3 +233,42 @@ def erlang_c_staffing(
         F.col("__r.service_level").alias("service_level"),
         (F.col("__r.agents_required") - F.col("avg_agents")).alias("staffing_gap"),
     )
+
+
+def station_load_hourly(validated: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per station, pickup date and hour: calls, mean handle time, mean sessions open at
+    that station at the pickups, and Erlangs per such session -- which positions are
+    overloaded, rather than which hours.
+
+    The per-station on-shift count is the sessions sweep keyed by station, evaluated for
+    the distinct (station, pickup second) pairs and joined back.
+    """
+    from dispatchlens.operators.intervals import open_sessions_at
+
+    counts = open_sessions_at(
+        validated, "pickup_timestamp", sessions, "__open", key=("call_taker_station_id", "station_id")
+    ).toDF("__st", "__t", "__open")
+    keyed = validated.where(F.col("call_taker_station_id").isNotNull())
+    j = keyed.join(
+        counts,
+        (keyed["call_taker_station_id"] == counts["__st"]) & (keyed["pickup_timestamp"] == counts["__t"]),
+        "left",
+    ).withColumn("__open", F.coalesce("__open", F.lit(0)))
+    g = with_pickup_buckets(j).groupBy("call_taker_station_id", "pickup_date", "pickup_hour").agg(
+        F.count("call_id").alias("call_count"),
+        F.sum("call_duration_seconds").alias("__hsum"),
+        F.count("call_duration_seconds").alias("__hn"),
+        F.sum("__open").alias("__osum"),
+        F.count(F.lit(1)).alias("__n"),
+    )
+    avg_handle = safe_div(F.col("__hsum"), F.col("__hn"))
+    avg_open = safe_div(F.col("__osum"), F.col("__n"))
+    return g.select(
+        "call_taker_station_id",
+        "pickup_date",
+        "pickup_hour",
+        F.col("call_count").cast("bigint").alias("call_count"),
+        avg_handle.alias("avg_handle_time"),
+        avg_open.alias("avg_station_sessions"),
+        safe_div(safe_div(F.col("call_count"), F.lit(3600)) * avg_handle, avg_open).alias("erlangs"),
+    )

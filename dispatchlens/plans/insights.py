@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlens.operators import concurrency, intervals, load, scores
-from dispatchlens.plans.common import ENRICHED_CTE, agent_sessions_of, enriched
+from dispatchlens.plans.common import ENRICHED_CTE, agent_sessions_of, enriched, validated_calls
 
 
 def hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,3 +203,30 @@ def agent_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per call-taker and day: logged-in time, handle time and their ratio."""
     e = enriched(spark, tables_dir)
     return concurrency.agent_utilization(agent_sessions_of(spark, tables_dir), e, intervals.max_time(e, "pickup_timestamp"))
+
+
+def station_load_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and pickup hour: calls, handle time, the station's own open sessions
+    and Erlangs per session."""
+    return load.station_load_hourly(validated_calls(spark, tables_dir), agent_sessions_of(spark, tables_dir))
+
+
+STATION_LOAD_HOURLY_SQL = f"""
+WITH {ENRICHED_CTE},
+per_call AS (
+  SELECT c.rid, c.call_id, c.call_taker_station_id, c.pickup_timestamp, c.call_duration_seconds,
+         count(s.agent_id) AS open_here
+  FROM numbered_calls c LEFT JOIN agent_sessions s
+    ON s.station_id = c.call_taker_station_id AND s.login_time <= c.pickup_timestamp
+   AND (s.logout_time IS NULL OR c.pickup_timestamp < s.logout_time)
+  WHERE c.call_taker_station_id IS NOT NULL
+  GROUP BY c.rid, c.call_id, c.call_taker_station_id, c.pickup_timestamp, c.call_duration_seconds
+),
+g AS (
+  SELECT call_taker_station_id, CAST(pickup_timestamp AS DATE) AS pickup_date,
+         CAST(hour(pickup_timestamp) AS INTEGER) AS pickup_hour, count(call_id) AS call_count,
+         sum(call_duration_seconds) / count(call_duration_seconds) AS avg_handle_time,
+         sum(open_here) / count(*) AS avg_station_sessions
+  FROM per_call GROUP BY 1, 2, 3
+)
+SELECT *, (call_count / 3600.0) * avg_handle_time / nullif(avg_station_sessions, 0) AS erlangs FROM g"""
