@@ -170,14 +170,24 @@ def calls_in_progress_peak(clean: DataFrame, bucket_width: int = 3_600) -> DataF
         F.col("pickup_timestamp").isNotNull()
     )
     ends = add_seconds("pickup_timestamp", F.col("call_duration_seconds"))
-    deltas = (
-        c.select(F.col("pickup_timestamp").alias("t"), F.lit(1).alias("d"))
-        .unionByName(c.select(ends.alias("t"), F.lit(-1).alias("d")))
-        .groupBy("t")
-        .agg(F.sum("d").alias("d"))
-        .where(F.col("d") != 0)
+    # One scan: each call becomes a start (+1) and an end (-1), summed per second; the
+    # starts per second are kept so the calls started per hour come from this small table.
+    edge = F.explode(F.array(
+        F.struct(F.col("pickup_timestamp").alias("t"), F.lit(1).alias("d")),
+        F.struct(ends.alias("t"), F.lit(-1).alias("d")),
+    ))
+    per_second = (
+        c.select(edge.alias("e"))
+        .groupBy(F.col("e.t").alias("t"))
+        .agg(F.sum("e.d").alias("d"), F.count_if(F.col("e.d") > 0).alias("starts"))
+        .withColumn("__pos", epoch_seconds_of("t"))
     )
-    deltas = deltas.withColumn("__pos", epoch_seconds_of("t"))
+    started = (
+        per_second.where(F.col("starts") > 0)
+        .groupBy(_bucket_start_hour(F.col("t")).alias("bucket_start"))
+        .agg(F.sum("starts").cast("bigint").alias("calls_started"))
+    )
+    deltas = per_second.where(F.col("d") != 0)
     steps = running_aggregate(deltas, [], "__pos", bucket_width, ["__pos"], "d", "level")
     steps = lead_in_order(steps, [], "__pos", bucket_width, ["__pos"], ["t"], prefix="next_")
     # Each step [t, next_t) at a positive level, spread over the hours it touches.
@@ -192,9 +202,6 @@ def calls_in_progress_peak(clean: DataFrame, bucket_width: int = 3_600) -> DataF
         ).alias("bucket_start"),
     )
     peaks = pieces.groupBy("bucket_start").agg(F.max("level").cast("bigint").alias("peak_calls"))
-    started = c.groupBy(_bucket_start_hour(F.col("pickup_timestamp")).alias("bucket_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("calls_started")
-    )
     return peaks.join(started, "bucket_start", "left").select(
         "bucket_start", "peak_calls", F.coalesce("calls_started", F.lit(0)).cast("bigint").alias("calls_started")
     )
