@@ -128,7 +128,9 @@ def maintain_enrichment(
     """
     state = posixpath.join(root, "state")
     if not incremental.read_commits(spark, state):
-        incremental.start_state(spark, state, spark.createDataFrame([], CALLS_SCHEMA), [])
+        incremental.start_state(
+            spark, state, spark.createDataFrame([], CALLS_SCHEMA), spark.createDataFrame([], ACTIVITY_SCHEMA)
+        )
 
     calls = read_stream(spark, calls_source, CALLS_SCHEMA, max_files) if calls_source else None
     activity = read_stream(spark, activity_source, ACTIVITY_SCHEMA, max_files) if activity_source else None
