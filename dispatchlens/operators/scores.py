@@ -165,3 +165,13 @@ def agent_leaderboard(scorecard: DataFrame, k: int = 50) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def agents_by_score(scorecard: DataFrame, score: str, ascending: bool = True) -> DataFrame:
+    """Every agent with ``score``, sorted by it (then by agent id as text), in the chosen
+    direction -- the order of a horizontal bar chart. NULL scores come last."""
+    value = F.col(score)
+    order = value.asc_nulls_last() if ascending else value.desc_nulls_last()
+    return scorecard.select(F.col("agent_id").cast("string").alias("agent_id"), value.alias(score)).orderBy(
+        order, F.col("agent_id").asc_nulls_last()
+    )
