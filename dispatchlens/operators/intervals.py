@@ -206,10 +206,6 @@ def with_open_sessions(
     the output of :func:`open_sessions_at` for these calls, computed beforehand."""
     if counts is None:
         counts = open_sessions_at(calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
-    else:
-        # At most one row per distinct pickup second of the covered span, whatever the
-        # number of calls; broadcast it when that bound is small enough.
-        counts = broadcast_if_small(counts, MAX_BROADCAST_COUNT_ROWS)
     counts = counts.toDF("__t", "__cnt")
     j = calls.join(counts, calls["pickup_timestamp"] == counts["__t"], "left")
     return j.select(*[calls[c] for c in calls.columns], F.coalesce(F.col("__cnt"), F.lit(0)).cast("bigint").alias(out))
@@ -237,7 +233,15 @@ def enrich_calls(
     counts = cut_lineage(
         open_sessions_at(validated_calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
     )
-    open_until = max_time(counts, "pickup_timestamp")
+    # One small aggregate gives both the latest pickup and the size of the count table:
+    # at most one row per distinct pickup second of the span, whatever the number of calls.
+    stats = counts.agg(
+        F.date_format(F.max("pickup_timestamp"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("last"),
+        F.count(F.lit(1)).alias("rows"),
+    ).first()
+    open_until = None if stats["last"] is None else F.lit(stats["last"]).cast("timestamp_ntz")
+    if stats["rows"] <= MAX_BROADCAST_COUNT_ROWS:
+        counts = F.broadcast(counts)
     counted = with_open_sessions(
         validated_calls, sessions, "total_number_of_agents", distinct_agents, bucket_width, counts=counts
     )
