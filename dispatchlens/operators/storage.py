@@ -31,16 +31,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it with a fresh lineage.
 
-    The rows are persisted while the checkpoint is written, so the plan runs once rather
-    than once for the eager count and again for the files; a lost cached block is simply
-    recomputed.
+    The eager checkpoint writes the rows in one job that computes the plan once.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    held = df.persist()
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
