@@ -26,17 +26,9 @@ from dispatchlens.sources.tables import CALL_COLUMNS
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
-# Largest small side broadcast after counting it: on-shift counts (about 16 bytes a row)
-# and hour-bucketed sessions (about 80 bytes a row). Beyond these, a shuffle join is used.
+# Largest on-shift count table (about 16 bytes a row) broadcast after counting it;
+# beyond this a shuffle join is used.
 MAX_BROADCAST_COUNT_ROWS = 4_000_000
-MAX_BROADCAST_SESSION_ROWS = 800_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged
-    (the planner then shuffles both sides). Meant for checkpointed or cheap inputs, since
-    the check counts the rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 ENRICHED_COLUMNS = [
     *CALL_COLUMNS,
@@ -105,7 +97,6 @@ def attribute_calls(
         F.col("login_time"),
         F.col("logout_time").alias("__logout"),
     )
-    sb = broadcast_if_small(sb, MAX_BROADCAST_SESSION_ROWS)
     c = calls.withColumn("__bucket", time_bucket("pickup_timestamp", bucket_width))
     if on_overlap == "latest":
         c = c.withColumn("__rid", F.monotonically_increasing_id())
@@ -227,8 +218,9 @@ def enrich_calls(
     The on-shift counts -- one row per distinct pickup second, however many calls there
     are -- are checkpointed to the shared folder; the latest pickup, which bounds how far
     open sessions are listed, is read from that small table rather than from the calls.
-    Both small sides (counts, hour-bucketed sessions) are broadcast when a row count shows
-    they fit, so the calls are not shuffled; beyond that, shuffle joins take over.
+    The count table is broadcast when its row count shows it fits, so the calls are not
+    shuffled for it; beyond that a shuffle join takes over. The hour-bucketed sessions are
+    left to adaptive execution, which broadcasts them when they turn out small.
     """
     counts = cut_lineage(
         open_sessions_at(validated_calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
