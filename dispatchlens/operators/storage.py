@@ -45,3 +45,17 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Unlike a checkpoint, the table has a size that Spark knows, so Spark itself decides
+    whether a join can broadcast it. The table goes when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
