@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.llm import decontamination, kd_sharding, packing, quality_rules
+from dispatchlens.llm import (
+    decontamination,
+    kd_sharding,
+    line_frequency,
+    neighbour_classifier,
+    packing,
+    quality_rules,
+)
 from dispatchlens.sources.tables import table_path
 
 
@@ -56,3 +63,34 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranks_file() -> str:
     """Vocabulary of the byte-level tokenizer, in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that their site repeats on a large share of its pages."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return line_frequency.drop_boilerplate_lines(docs)
+
+
+#: Documents below this score are rejected.
+MIN_QUALITY = 0.7
+
+
+def held_out() -> Column:
+    """The quarter of the documents whose labels are kept out of training, by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> neighbour_classifier.LabelledVectors:
+    """Quality model of the labelled documents outside the held-out fold."""
+    sample = neighbour_classifier.sample_labelled(docs, labels.where(~held_out()), "quality")
+    return neighbour_classifier.fit(sample, "quality")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of high quality, by its nearest labelled neighbours."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_quality(docs, _table(spark, tables_dir, "labels"))
+    scored = neighbour_classifier.score_documents(docs, model)
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    )
