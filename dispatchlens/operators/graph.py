@@ -1,4 +1,4 @@
-"""Teams of call-takers and stations that share sessions (connected components)."""
+"""Connected components, and the teams of call-takers and stations that share sessions."""
 
 from __future__ import annotations
 
@@ -8,39 +8,61 @@ from pyspark.sql import functions as F
 from dispatchlens.operators.storage import cut_lineage
 
 
-def agent_station_groups(sessions: DataFrame, max_rounds: int = 1_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``id`` and ``component``, the smallest id reachable, for every id in the edges.
+
+    ``edges`` has two columns of one orderable type. Each round hangs every node below the
+    smallest node it knows of, first for its larger neighbours, then for the smaller ones
+    (alternating large-star and small-star). Distances shrink by half or more, so a chain of
+    a million nodes takes some twenty rounds, and no round has more edges than the first.
+    """
+    a, b = (F.col(c) for c in edges.columns)
+    ordered = edges.where(a != b).select(
+        F.when(a > b, a).otherwise(b).alias("node"), F.when(a > b, b).otherwise(a).alias("root")
+    )
+    links, before = cut_lineage(ordered.distinct()), None
+    known = cut_lineage(edges.select(a.alias("id")).union(edges.select(b)).where(F.col("id").isNotNull()).distinct())
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first()
+        if now == before:
+            break
+        before = now
+        both = links.union(links.select(F.col("root"), F.col("node")))
+        lowest = both.groupBy("node").agg(F.min("root").alias("low"))
+        lowest = lowest.select("node", F.when(F.col("low") < F.col("node"), F.col("low")).otherwise(F.col("node")).alias("low"))
+        larger = (
+            both.join(lowest, "node").where(F.col("root") > F.col("node"))
+            .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+        )
+        lowest = larger.groupBy("node").agg(F.min("root").alias("low"))
+        smaller = (
+            larger.join(lowest, "node").where(F.col("root") != F.col("low"))
+            .select(F.col("root").alias("node"), F.col("low").alias("root"))
+        )
+        links = cut_lineage(smaller.union(lowest).distinct())
+    return known.join(links.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("component")
+    )
+
+
+def agent_station_groups(sessions: DataFrame) -> DataFrame:
     """Per agent: ``group_id`` = the smallest station id (ordinal text order) in its
     connected component of the agent-station graph, and the component's numbers of agents
     and stations.
-
-    Min-label propagation over the distinct (agent, station) edges: each round a station
-    takes the smallest label of its agents and an agent the smallest label of its
-    stations, until no label changes. Every round is two joins and two aggregations over
-    the edge list, checkpointed to the shared folder so the lineage stays short; the
-    number of rounds grows with the component diameter, not with the data.
     """
-    edges = (
+    edges = cut_lineage(
         sessions.where(F.col("agent_id").isNotNull() & F.col("station_id").isNotNull())
         .select("agent_id", "station_id")
         .distinct()
     )
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.groupBy("agent_id").agg(F.min("station_id").alias("label")))
-    for _ in range(max_rounds):
-        st = edges.join(labels, "agent_id").groupBy("station_id").agg(F.min("label").alias("label"))
-        new = edges.join(st, "station_id").groupBy("agent_id").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = (
-            new.join(labels.withColumnRenamed("label", "__old"), "agent_id")
-            .where(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
+    # Stations sort before agents, so the smallest node of a component is a station.
+    station = F.struct(F.lit(0).alias("kind"), F.col("station_id").alias("name"))
+    agent = F.struct(F.lit(1).alias("kind"), F.col("agent_id").alias("name"))
+    found = connected_components(edges.select(station.alias("a"), agent.alias("b")))
+    labels = cut_lineage(
+        found.where(F.col("id.kind") == 1)
+        .select(F.col("id.name").alias("agent_id"), F.col("component.name").alias("label"))
+    )
     per_group_agents = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_agents"))
     per_group_stations = (
         edges.join(labels, "agent_id").select("label", "station_id").distinct()
