@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm import (
     decontamination,
+    jaccard_join,
     kd_sharding,
     line_frequency,
     neighbour_classifier,
@@ -94,3 +95,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share at least 80 % of their five-word shingles."""
+    return jaccard_join.near_duplicate_groups(_table(spark, tables_dir, "documents"))
