@@ -11,9 +11,11 @@ from dispatchlens.llm import (
     decontamination,
     jaccard_join,
     kd_sharding,
+    language_model,
     line_frequency,
     neighbour_classifier,
     packing,
+    page_wrappers,
     quality_rules,
 )
 from dispatchlens.sources.tables import table_path
@@ -100,3 +102,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share at least 80 % of their five-word shingles."""
     return jaccard_join.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def likelihood_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a network trained on the whole corpus predicts each document's words."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return language_model.rate_likelihood(docs).drop("text")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page, found by its site's wrapper."""
+    found = page_wrappers.extract_articles(_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
