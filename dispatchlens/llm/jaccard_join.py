@@ -8,9 +8,11 @@ groups, of the smaller coordinate. That bound is used twice.
   similar enough, the shingles left outside a short head of each list can't make up the
   overlap, so the heads have a group in common. Heads take rare groups first, by counts over
   the whole corpus, so passages that many documents share bring few documents together.
-* **Coarse groups** (128 coordinates) make the points of an R-tree. Its boxes keep the largest
+* **Coarse groups** (128 coordinates of a byte) make the points of an R-tree. Its boxes keep the largest
   coordinates and the smallest set size below them; pairs of boxes whose summed minima are too
-  small are dropped with all that is in them. Surviving pairs are verified on the full sets.
+  small are dropped with all that is in them. Long documents fill so few groups evenly, so the
+  bound is taken once more on the point itself, which has a coordinate for every eight shingles.
+  Surviving pairs are verified on the full sets.
 
 Copies and near copies would meet in quadratic numbers, so groups are condensed first: equal
 sets become one point, and every point is verified against one partner, the one it shares most
@@ -29,11 +31,13 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.texts import SPACES, Block, blocks, byte_codes, mix, windows, with_text_columns, words
 from dispatchlens.operators.graph import connected_components
-from dispatchlens.operators.storage import cut_lineage
+from dispatchlens.operators.storage import cut_lineage, stored
 
 _CODES = byte_codes(SPACES, fold_case=True)
 SHINGLE = 5
 COORDINATES = 128
+PER_COORDINATE = 8
+FULL = 255
 _CELL_BITS, _CHUNKS = 18, 64
 _FANOUT = 8
 #: Points of one group that are compared in one piece of work; larger groups are split.
@@ -81,32 +85,39 @@ def group_counts(docs: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["chunk"])])
 
 
+def _folded(point: np.ndarray, groups: int) -> np.ndarray:
+    """The same point with fewer coordinates."""
+    return point.reshape(-1, groups).sum(0)
+
+
 def _points(docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
     """Set size, two checksums of the set, its head of rare groups and its coarse point."""
     part, whole = similarity
     counts = group_counts(docs)
-    # 0 for groups as frequent as most; each doubling beyond is one more.
-    level = np.log2(np.maximum(counts / max(2 * counts.mean(), 1e-9), 1)).astype(np.uint64)
-    sent = docs.sparkSession.sparkContext.broadcast(level)
+    sent = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 30) - 1).astype(np.uint64))
 
     def compute(block: Block) -> list:
-        columns: tuple[list, ...] = ([], [], [], [], [])
+        columns: tuple[list, ...] = ([], [], [], [], [], [])
         for shingles in _sets(block):
             n = len(shingles)
-            order = (sent.value[_cells(shingles)] << np.uint64(58)) | (mix(shingles) >> np.uint64(6))
+            # By the count of the group, then by hash: one order for all documents.
+            order = (sent.value[_cells(shingles)] << np.uint64(34)) | (mix(shingles) >> np.uint64(30))
             head = n - -(-n * part // whole) + 1 if n else 0
-            rare = np.sort(np.partition(order, head - 1)[:head]) if head else order
-            point = np.bincount((shingles & np.uint64(COORDINATES - 1)).astype(np.int64), minlength=COORDINATES)
+            rare = shingles[np.argpartition(order, head - 1)[:head]] if head else shingles
+            groups = COORDINATES
+            while groups * PER_COORDINATE < n:
+                groups *= 2
+            point = np.bincount((shingles & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
             values = (
                 n, int(np.bitwise_xor.reduce(shingles).astype(np.int64)) if n else 0,
                 int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)),
-                rare.view(np.int64), np.minimum(point, 65535).astype("<u2").tobytes(),
+                rare.view(np.int64), point.astype("<u4").tobytes(), np.minimum(_folded(point, COORDINATES), FULL).astype("u1").tobytes(),
             )
             for column, value in zip(columns, values):
                 column.append(value)
         return list(columns)
 
-    schema = "n_shingles long, set_xor long, set_sum long, head array<long>, point binary"
+    schema = "n_shingles long, set_xor long, set_sum long, head array<long>, point binary, coarse binary"
     return with_text_columns(docs, schema, compute).drop("text")
 
 
@@ -120,7 +131,7 @@ def tree_join(
     the root with all pairs of boxes that still pass.
     """
     order = np.lexsort((size, group))
-    levels = [(group[order], group[order], size[order], points[order].astype(np.int32))]
+    levels = [(group[order], group[order], size[order], points[order].astype(np.int64))]
     while len(levels[-1][0]) > 1:
         first, last, least, most = levels[-1]
         at = np.arange(0, len(first), _FANOUT)
@@ -149,7 +160,7 @@ def tree_join(
 
 
 def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` from rows of ``key``, ``doc``, ``component``, ``n_shingles`` and ``point``."""
+    """Pairs ``a`` < ``b`` from rows of ``key``, ``doc``, ``component``, ``n_shingles`` and ``coarse``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -157,7 +168,8 @@ def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
         def join() -> pa.RecordBatch:
             rows = pa.Table.from_batches(waiting)
             key, doc, component, size = (rows.column(c).to_numpy() for c in ("key", "doc", "component", "n_shingles"))
-            points = np.frombuffer(b"".join(rows.column("point").to_pylist()), "<u2").reshape(-1, COORDINATES)
+            points = np.frombuffer(b"".join(rows.column("coarse").to_pylist()), "u1").reshape(-1, COORDINATES)
+            points = np.where(points == FULL, np.int32(1 << 24), points)  # so many or more
             i, j = tree_join(key, size, component, points, part, whole)
             a, b = np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])
             pairs = np.unique(np.stack([a, b]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
@@ -181,8 +193,28 @@ def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
     return leaves.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _bounded(pairs: DataFrame, points: DataFrame, part: int, whole: int) -> DataFrame:
+    """The pairs whose fine points leave room for enough common shingles."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for one, two in zip(batch.column("point_a"), batch.column("point_b")):
+                x, y = (np.frombuffer(v.as_buffer(), "<u4") for v in (one, two))
+                groups = min(len(x), len(y))
+                bound = np.minimum(_folded(x, groups), _folded(y, groups)).sum()
+                keep.append(bound * (part + whole) >= part * (int(x.sum()) + int(y.sum())))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return (
+        pairs.join(points.select(F.col("doc_id").alias("a"), F.col("point").alias("point_a")), "a")
+        .join(points.select(F.col("doc_id").alias("b"), F.col("point").alias("point_b")), "b")
+        .mapInArrow(check, "a long, b long")
+    )
+
+
+def _linked(pairs: DataFrame, points: DataFrame, texts: DataFrame, part: int, whole: int) -> DataFrame:
+    """The pairs whose full sets are similar enough. Only texts in surviving pairs are read for them."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,9 +225,18 @@ def _verified(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataF
                 keep.append(whole * both >= part * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return (
-        pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("set_b")), "b")
+    near = cut_lineage(_bounded(pairs, points, part, whole))
+    wanted = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
+    sets = cut_lineage(
+        with_text_columns(
+            texts.join(wanted, "doc_id", "left_semi"),
+            "shingles binary",
+            lambda block: [[x.tobytes() for x in _sets(block)]],
+        ).drop("text")
+    )
+    return cut_lineage(
+        near.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
         .mapInArrow(check, "a long, b long")
     )
 
@@ -212,31 +253,26 @@ def near_duplicate_groups(docs: DataFrame, similarity: tuple[int, int] = (80, 10
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     points = cut_lineage(_points(texts, similarity))
     content = ["n_shingles", "set_xor", "set_sum"]
+    own_id = F.col("doc_id").isNotNull()
     classes = cut_lineage(
-        points.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+        points.where((F.col("n_shingles") > 0) & own_id)
         .groupBy(content).agg(F.min("doc_id").alias("doc"))
     )
-    kept = points.join(classes.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi")
+    # Copies are few next to the points, and only their ids need to meet them.
+    copies = points.where(own_id).select("doc_id", *content).join(classes, content).where("doc_id != doc")
+    kept = points.where(own_id).join(stored(copies.select("doc_id"), "copies"), "doc_id", "left_anti")
 
     # Rows of the fine groups that several sets have in their heads.
     heads = kept.select(F.col("doc_id").alias("doc"), F.explode("head").alias("key"))
     low, high = (f("doc").over(_by("key")) for f in (F.min, F.max))
     shared = cut_lineage(heads.select("doc", "key", low.alias("partner"), high.alias("high")).where("partner < high").drop("high"))
-    suspects = shared.select("doc").distinct()
-    sets = cut_lineage(
-        with_text_columns(
-            texts.withColumnRenamed("doc_id", "doc").join(suspects, "doc", "left_semi"),
-            "shingles binary",
-            lambda block: [[x.tobytes() for x in _sets(block)]],
-        ).drop("text")
-    )
 
     best = (
         shared.where("doc != partner").groupBy("doc", "partner").count()
         .groupBy("doc").agg(F.max(F.struct("count", "partner")).alias("best"))
         .select(F.col("best.partner").alias("a"), F.col("doc").alias("b"))
     )
-    links = cut_lineage(_verified(best, sets, part, whole))
+    links = _linked(best, kept, texts, part, whole)
     components = connected_components(links)
 
     grouped = shared.join(components.withColumnRenamed("id", "doc"), "doc", "left").select(
@@ -255,9 +291,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: tuple[int, int] = (80, 10
     leaves = (
         grouped.select("*", lowest.alias("lowest"), highest.alias("highest"), n.alias("n"))
         .where("lowest < highest").select("doc", "component", F.explode(meeting).alias("key"))
-        .join(kept.select(F.col("doc_id").alias("doc"), "n_shingles", "point"), "doc")
+        .join(kept.select(F.col("doc_id").alias("doc"), "n_shingles", "coarse"), "doc")
     )
-    more = _verified(_candidates(leaves, part, whole), sets, part, whole)
+    more = _linked(_candidates(leaves, part, whole), kept, texts, part, whole)
     components = connected_components(links.union(more))
     found = classes.join(components.withColumnRenamed("id", "doc"), "doc", "left").select(
         *content, F.coalesce("component", "doc").alias("component_id")
