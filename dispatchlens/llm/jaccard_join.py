@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.texts import SPACES, Block, blocks, byte_codes, mix, windows, with_text_columns, words
@@ -38,10 +38,13 @@ SHINGLE = 5
 COORDINATES = 128
 PER_COORDINATE = 8
 FULL = 255
+#: Two points that meet in several groups are paired in the first that both have among so many.
+FIRST = 16
 _CELL_BITS, _CHUNKS = 18, 64
 _FANOUT = 8
 #: Points of one group that are compared in one piece of work; larger groups are split.
 LEAF = 4096
+CHUNK = 1 << 15
 
 
 def _sets(block: Block) -> Iterator[np.ndarray]:
@@ -52,6 +55,10 @@ def _sets(block: Block) -> Iterator[np.ndarray]:
         yield np.unique(found.hashes[first:last])
 
 
+def _by(*keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys)
+
+
 def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
@@ -103,7 +110,7 @@ def _points(docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
             # By the count of the group, then by hash: one order for all documents.
             order = (sent.value[_cells(shingles)] << np.uint64(34)) | (mix(shingles) >> np.uint64(30))
             head = n - -(-n * part // whole) + 1 if n else 0
-            rare = shingles[np.argpartition(order, head - 1)[:head]] if head else shingles
+            rare = shingles[np.argsort(order)[:head]]
             groups = COORDINATES
             while groups * PER_COORDINATE < n:
                 groups *= 2
@@ -150,17 +157,24 @@ def tree_join(
             ok &= (left < right) & (part_of[order[left]] != part_of[order[right]])
         left, right = left[ok], right[ok]
         keep = np.zeros(len(left), bool)
-        for k in range(0, len(left), 1 << 15):
-            a, b = left[k : k + (1 << 15)], right[k : k + (1 << 15)]
+        for k in range(0, len(left), CHUNK):
+            a, b = left[k : k + CHUNK], right[k : k + CHUNK]
             bound = np.minimum(most[a], most[b]).sum(1)
             # overlap / (a + b - overlap) >= part / whole, solved for the overlap
-            keep[k : k + (1 << 15)] = bound * (part + whole) >= part * (least[a] + least[b])
+            keep[k : k + CHUNK] = bound * (part + whole) >= part * (least[a] + least[b])
         left, right = left[keep], right[keep]
     return order[left], order[right]
 
 
+def _meet_here(home: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether ``home`` is the first group that both points list, or they list none in common."""
+    common = ((one[:, :, None] == two[:, None, :]) & (one[:, :, None] != 0)).any(2)
+    first = one[np.arange(len(one)), common.argmax(1)]
+    return ~common.any(1) | (first == home)
+
+
 def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` from rows of ``key``, ``doc``, ``component``, ``n_shingles`` and ``coarse``."""
+    """Pairs ``a`` < ``b`` of the points that share a ``key``, each pair about once."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -171,6 +185,14 @@ def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
             points = np.frombuffer(b"".join(rows.column("coarse").to_pylist()), "u1").reshape(-1, COORDINATES)
             points = np.where(points == FULL, np.int32(1 << 24), points)  # so many or more
             i, j = tree_join(key, size, component, points, part, whole)
+            home = rows.column("home").to_numpy()
+            first = rows.column("first").combine_chunks().flatten().to_numpy().reshape(-1, FIRST)
+            here = [
+                _meet_here(home[i[k : k + CHUNK]], first[i[k : k + CHUNK]], first[j[k : k + CHUNK]])
+                for k in range(0, len(i), CHUNK)
+            ]
+            here = np.concatenate([np.zeros(0, bool), *here])
+            i, j = i[here], j[here]
             a, b = np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])
             pairs = np.unique(np.stack([a, b]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
             return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -279,6 +301,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: tuple[int, int] = (80, 10
         "doc", "key", F.coalesce("component", "doc").alias("component")
     )
     lowest, highest, n = (f("component").over(_by("key")) for f in (F.min, F.max, F.count))
+    members = [F.bit_xor(F.xxhash64("doc", F.lit(k))).over(_by("key")).alias(f"members_{k}") for k in (0, 1)]
+    same = ["n", "members_0", "members_1"]
+    # Of the groups with the same members, one is enough.
+    grouped = cut_lineage(
+        grouped.select("*", lowest.alias("lowest"), highest.alias("highest"), n.alias("n"), *members)
+        .where("lowest < highest").withColumn("leader", F.min("key").over(_by(*same)))
+        .where("key = leader").select("doc", "component", "key", "n")
+    )
+    listed = F.slice(F.sort_array(F.collect_set("key")), 1, FIRST)
+    first = grouped.groupBy("doc").agg(
+        F.concat(listed, F.array_repeat(F.lit(0).cast("long"), FIRST - F.size(listed))).alias("first")
+    )
     split = F.ceil(F.col("n") / LEAF).cast("int")
     own = F.pmod(F.xxhash64("doc"), split).cast("int")
     # A group too large for one piece of work is dealt to blocks, and every two blocks meet.
@@ -289,9 +323,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: tuple[int, int] = (80, 10
         ),
     )
     leaves = (
-        grouped.select("*", lowest.alias("lowest"), highest.alias("highest"), n.alias("n"))
-        .where("lowest < highest").select("doc", "component", F.explode(meeting).alias("key"))
-        .join(kept.select(F.col("doc_id").alias("doc"), "n_shingles", "coarse"), "doc")
+        grouped.select("doc", "component", F.col("key").alias("home"), F.explode(meeting).alias("key"))
+        .join(first.join(kept.select(F.col("doc_id").alias("doc"), "n_shingles", "coarse"), "doc"), "doc")
     )
     more = _linked(_candidates(leaves, part, whole), kept, texts, part, whole)
     components = connected_components(links.union(more))
@@ -304,12 +337,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: tuple[int, int] = (80, 10
     )
 
 
-def _by(key: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(key)
-
-
 def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group; columns stay as they are."""
     groups = near_duplicate_groups(docs, similarity)
