@@ -21,9 +21,13 @@ def erlang_c_staff(offered: float, handle_seconds: float, answer_seconds: float,
     form of the waiting probability without factorials:
     C(N) = N B(N) / (N - A (1 - B(N))), service level = 1 - C(N) exp(-(N - A) T / h).
     """
+    if target >= 1:
+        raise ValueError("no number of agents answers every call in time")
     a = float(offered)
-    b = 1.0
-    n = 0
+    # Far below the load nearly every call is blocked, and the recursion forgets where it
+    # began within some twenty times the square root of the load.
+    n = max(0, math.floor(a - 20 * math.sqrt(a) - 20))
+    b = 1.0 - n / a if n else 1.0
     while True:
         n += 1
         b = a * b / (n + a * b)

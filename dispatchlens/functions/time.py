@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 # Canonical text form of a wall-clock time in the raw tables.
 CANONICAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-CANONICAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+CANONICAL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Epochs strictly above this are milliseconds, at or below it seconds.
 MILLIS_THRESHOLD = 1e10
 # The epoch clock runs this many seconds ahead of the wall clock (5 hours).
 EPOCH_OFFSET_SECONDS = 18_000
-# Seconds beyond this magnitude cannot be a wall-clock time (about year 9900).
-_MAX_ABS_SECONDS = 2.5e11
+# The type holds microseconds in 64 bits; one day is left for offsets.
+_MAX_ABS_SECONDS = 2**63 // 1_000_000 - 86_400
 
 
 def ntz_epoch() -> Column:
@@ -46,7 +46,7 @@ def epoch_to_seconds(epoch: Column | str, threshold: float = MILLIS_THRESHOLD) -
 
 def seconds_to_wall_clock(seconds: Column | str, offset_seconds: int = EPOCH_OFFSET_SECONDS) -> Column:
     """Whole seconds since 1970 (truncated toward zero) moved back by ``offset_seconds``,
-    as a wall-clock ``timestamp_ntz``. NaN, infinite or absurd values give NULL."""
+    as a wall-clock ``timestamp_ntz``. NaN, infinite values and times beyond the type's range give NULL."""
     s = _col(seconds)
     whole = F.when(F.abs(s) < _MAX_ABS_SECONDS, s.try_cast("bigint"))
     return F.timestamp_add("SECOND", whole - F.lit(offset_seconds), ntz_epoch())

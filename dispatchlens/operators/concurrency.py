@@ -258,12 +258,11 @@ def agent_utilization(sessions: DataFrame, enriched: DataFrame, open_until: F.Co
     """Per agent and wall-clock day: logged-in seconds (union of the agent's sessions cut
     at midnight; open sessions run to ``open_until``), handle seconds of the agent's
     enriched rows picked up that day, and their ratio."""
-    s = sessions.where(F.col("agent_id").isNotNull())
-    merged = merged_intervals(s, ["agent_id"])
     end = F.coalesce(F.col("logout_time"), open_until) if open_until is not None else F.col("logout_time")
-    m = merged.select("agent_id", "login_time", end.alias("__end")).where(
-        F.col("__end").isNotNull() & (F.col("__end") > F.col("login_time"))
-    )
+    # Open sessions are closed before the union, or they would swallow sessions that end later.
+    closed = sessions.where(F.col("agent_id").isNotNull()).withColumn("logout_time", end)
+    closed = closed.where(F.col("logout_time") > F.col("login_time"))
+    m = merged_intervals(closed, ["agent_id"]).select("agent_id", "login_time", F.col("logout_time").alias("__end"))
     pieces = m.select(
         "agent_id", "login_time", "__end",
         F.explode(_days_between(F.col("login_time"), add_seconds("__end", -1))).alias("day"),

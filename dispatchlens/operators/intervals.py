@@ -26,9 +26,6 @@ from dispatchlens.sources.tables import CALL_COLUMNS
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
-# Largest on-shift count table (about 16 bytes a row) broadcast after counting it;
-# beyond this a shuffle join is used.
-MAX_BROADCAST_COUNT_ROWS = 4_000_000
 
 ENRICHED_COLUMNS = [
     *CALL_COLUMNS,
@@ -218,22 +215,13 @@ def enrich_calls(
     The on-shift counts -- one row per distinct pickup second, however many calls there
     are -- are checkpointed to the shared folder; the latest pickup, which bounds how far
     open sessions are listed, is read from that small table rather than from the calls.
-    The count table is broadcast when its row count shows it fits, so the calls are not
-    shuffled for it; beyond that a shuffle join takes over. The hour-bucketed sessions are
-    left to adaptive execution, which broadcasts them when they turn out small.
+    Spark chooses how to join both the counts and the hour-bucketed sessions; pickup seconds
+    are an evenly spread key.
     """
     counts = cut_lineage(
         open_sessions_at(validated_calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
     )
-    # One small aggregate gives both the latest pickup and the size of the count table:
-    # at most one row per distinct pickup second of the span, whatever the number of calls.
-    stats = counts.agg(
-        F.date_format(F.max("pickup_timestamp"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("last"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    open_until = None if stats["last"] is None else F.lit(stats["last"]).cast("timestamp_ntz")
-    if stats["rows"] <= MAX_BROADCAST_COUNT_ROWS:
-        counts = F.broadcast(counts)
+    open_until = max_time(counts, "pickup_timestamp")
     counted = with_open_sessions(
         validated_calls, sessions, "total_number_of_agents", distinct_agents, bucket_width, counts=counts
     )

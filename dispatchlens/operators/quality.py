@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import epoch_to_wall_clock
+from dispatchlens.operators.storage import stored
 
 
 def _known_stations(activity: DataFrame) -> DataFrame:
@@ -19,17 +20,12 @@ def _known_stations(activity: DataFrame) -> DataFrame:
 def flag_known_station(calls: DataFrame, activity: DataFrame, out: str = "__station_known") -> DataFrame:
     """Calls with ``out`` true when their station appears (exactly) anywhere in the log.
 
-    A left join to the log's distinct stations: that side is one row per station, which
-    adaptive execution broadcasts when small; no station list passes through the driver.
+    The log's distinct stations are written as a small table first, so Spark knows their size
+    before it plans the join and doesn't shuffle the calls by station for them.
     """
-    known = _known_stations(activity)
-    # Rows without a station never match; keeping them out of the join keeps them from
-    # all hashing to one task when the join is not broadcast.
-    keyed = calls.where(F.col("call_taker_station_id").isNotNull())
-    j = keyed.join(known, keyed["call_taker_station_id"] == known["__known"], "left")
-    matched = j.select(*[keyed[c] for c in calls.columns], F.col("__known").isNotNull().alias(out))
-    unkeyed = calls.where(F.col("call_taker_station_id").isNull()).withColumn(out, F.lit(False))
-    return matched.unionByName(unkeyed)
+    known = stored(_known_stations(activity), "known-stations")
+    joined = calls.join(known, calls["call_taker_station_id"] == known["__known"], "left")
+    return joined.withColumn(out, F.col("__known").isNotNull()).drop("__known")
 
 
 def validate_stations(calls: DataFrame, activity: DataFrame) -> DataFrame:

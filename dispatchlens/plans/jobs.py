@@ -1,7 +1,7 @@
 """The two batch jobs and the queries that write and read back tables.
 
-Outputs go under the cluster's shared folder (``spark.checkpoint.dir``), in a folder per
-job and input location, so a rerun on the same input replaces its own earlier output.
+Outputs go under the cluster's shared folder (``spark.checkpoint.dir``), in a new folder for
+each run of a job: tables of earlier runs, and of other jobs, stay readable whatever happens.
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.operators import cleaning, intervals, load, quality, scores, sessions
-from dispatchlens.operators.storage import job_dir
+from dispatchlens.operators.storage import job_dir, run_dir
 from dispatchlens.plans.common import enriched
 from dispatchlens.sources import csv as csv_io
 from dispatchlens.sources.tables import read_agent_activity, read_call_records
 
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """The job's output folder for one input location."""
-    tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    return job_dir(spark, job, tag)
+    """A new output folder of the job for one input location."""
+    return run_dir(spark, job, input_tag(tables_dir))
+
+
+def input_tag(tables_dir: str) -> str:
+    return hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
 
 
 def _write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -28,21 +31,19 @@ def _write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def run_enrichment_job(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
-    """Load, clean, sessionize, validate, attribute and count; write the enriched table,
+def run_enrichment_job(calls: DataFrame, activity: DataFrame, out: str) -> DataFrame:
+    """Take raw calls and the login/logout log from any source (tables, or CSV files read with
+    ``sources.csv``), clean, sessionize, validate, attribute and count; write the enriched table,
     the stage row counts, the assignment summary and the unassigned-call listing under
     ``out``, replacing an earlier run. Returns the enriched table as written.
 
     The enriched table is written once and the reports are computed from the written
     copy, so no stage is recomputed for them.
     """
-    calls = read_call_records(spark, tables_dir)
-    activity = read_agent_activity(spark, tables_dir)
     clean = cleaning.clean_calls(calls)
-    sess = sessions.sessionize(activity)
+    sess_written = _write_parquet(sessions.sessionize(activity), f"{out}/sessions")
     validated = quality.validate_stations(clean, activity)
-    table = _write_parquet(intervals.enrich_calls(validated, sess), f"{out}/enriched")
-    sess_written = _write_parquet(sess, f"{out}/sessions")
+    table = _write_parquet(intervals.enrich_calls(validated, sess_written), f"{out}/enriched")
 
     counts = [
         ("loaded_calls", calls),
@@ -65,7 +66,8 @@ def run_enrichment_job(spark: SparkSession, tables_dir: str, out: str) -> DataFr
 
 def enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch enrichment job; returns the enriched table it wrote."""
-    return run_enrichment_job(spark, tables_dir, output_dir(spark, "enrichment_job", tables_dir))
+    calls, activity = read_call_records(spark, tables_dir), read_agent_activity(spark, tables_dir)
+    return run_enrichment_job(calls, activity, output_dir(spark, "enrichment_job", tables_dir))
 
 
 def run_insights_job(spark: SparkSession, enriched_path: str, out: str) -> DataFrame:
@@ -80,9 +82,10 @@ def run_insights_job(spark: SparkSession, enriched_path: str, out: str) -> DataF
 
 def insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the enrichment job, then the insights job on the table it wrote."""
-    enrich_out = output_dir(spark, "enrichment_job", tables_dir)
-    run_enrichment_job(spark, tables_dir, enrich_out)
-    return run_insights_job(spark, f"{enrich_out}/enriched", output_dir(spark, "insights_job", tables_dir))
+    out = output_dir(spark, "insights_job", tables_dir)
+    calls, activity = read_call_records(spark, tables_dir), read_agent_activity(spark, tables_dir)
+    run_enrichment_job(calls, activity, out)
+    return run_insights_job(spark, f"{out}/enriched", out)
 
 
 def sink_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +106,7 @@ def scan_inferred_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_enriched_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched table partitioned by pickup date; a rerun replaces only the
     dates it covers. Returns the folder read back, with ``pickup_date``."""
-    path = output_dir(spark, "enriched_by_date", tables_dir)
+    path = job_dir(spark, "enriched_by_date", input_tag(tables_dir))
     e = enriched(spark, tables_dir).withColumn("pickup_date", F.to_date("pickup_timestamp"))
     e.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date").parquet(path)
     return spark.read.parquet(path)

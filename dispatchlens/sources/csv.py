@@ -31,8 +31,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_INT = r"^[+-]?\d+$"
-_DOUBLE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$|^NaN$|^[+-]?Infinity$"
+_INT = r"^[+-]?\d+\z"
+_DOUBLE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z|^NaN\z|^[+-]?Infinity\z"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
