@@ -130,8 +130,11 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     """Which lengths share a sequence, and in how many sequences they do.
 
     ``counts[n]`` is the number of pieces of ``n`` tokens. Each exact sum is used until one of
-    its lengths runs out, so the plan has a few thousand entries at most for any counts.
+    its lengths runs out, so the plan has a few thousand entries at most for any counts. Where
+    exact sums use up the short pieces that others would have needed, placing all pieces best
+    fit can take fewer sequences; then that plan is returned.
     """
+    plain = _best_fit([(n, int(counts[n])) for n in range(capacity, 0, -1) if counts[n]], capacity)
     counts = counts.copy()
     plan: list[tuple[tuple[int, ...], int]] = []
     rest: list[tuple[int, int]] = []
@@ -147,7 +150,8 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
                 counts[length] = 0
             else:
                 plan.append((parts, _take(counts, parts)))
-    return plan + _best_fit(rest, capacity)
+    plan += _best_fit(rest, capacity)
+    return min(plan, plain, key=lambda p: sum(times for _, times in p))
 
 
 def _best_fit(rest: list[tuple[int, int]], capacity: int) -> list[tuple[tuple[int, ...], int]]:
