@@ -286,3 +286,24 @@ def agent_utilization(sessions: DataFrame, enriched: DataFrame, open_until: F.Co
         handle_s.alias("handle_seconds"),
         F.when(logged_s > 0, safe_div(handle_s, logged_s)).alias("utilization"),
     )
+
+
+def agent_handover_gaps(sessions: DataFrame) -> DataFrame:
+    """Uncovered hand-overs: time without anyone at a station between one agent's logout and
+    the login of another. Of several agents at the same instant the greatest id stands."""
+    s = sessions.where(F.col("station_id").isNotNull() & F.col("agent_id").isNotNull())
+    left = (
+        s.where(F.col("end_reason") == "logout").groupBy("station_id", F.col("logout_time").alias("gap_start"))
+        .agg(F.max("agent_id").alias("from_agent"))
+    )
+    came = s.groupBy("station_id", F.col("login_time").alias("gap_end")).agg(F.max("agent_id").alias("to_agent"))
+    gaps = station_coverage_gaps(sessions).select("station_id", "gap_start", "gap_end")
+    return (
+        gaps.join(left, ["station_id", "gap_start"]).join(came, ["station_id", "gap_end"])
+        .where(F.col("from_agent") != F.col("to_agent"))
+        .select(
+            "station_id", F.col("gap_start").alias("logout_time"), "from_agent",
+            F.col("gap_end").alias("login_time"), "to_agent",
+            seconds_between("gap_start", "gap_end").alias("gap_seconds"),
+        )
+    )

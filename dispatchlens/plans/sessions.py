@@ -311,3 +311,8 @@ SELECT l.agent_id, l.group_id,
        (SELECT count(*) FROM lab l2 WHERE l2.group_id = l.group_id) AS group_agents,
        (SELECT count(DISTINCT station_id) FROM reach r WHERE r.agent_id = l.agent_id) AS group_stations
 FROM lab l"""
+
+
+def agent_handover_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the seconds between one call-taker's logout and the next one's login."""
+    return concurrency.agent_handover_gaps(agent_sessions_of(spark, tables_dir))
