@@ -95,21 +95,19 @@ def attribute_calls(
         F.col("logout_time").alias("__logout"),
     )
     c = calls.withColumn("__bucket", time_bucket("pickup_timestamp", bucket_width))
+    same = (c["call_taker_station_id"] == F.col("__st")) & (c["__bucket"] == F.col("__sb"))
     if on_overlap == "latest":
-        c = c.withColumn("__rid", F.monotonically_increasing_id())
-    cond = (
-        (c["call_taker_station_id"] == sb["__st"])
-        & (c["__bucket"] == sb["__sb"])
-        & covers(c["pickup_timestamp"], sb["login_time"], sb["__logout"])
-    )
-    joined = c.join(sb, cond, "left")
-    if on_overlap == "latest":
-        # Matches of one call share its station and bucket, so partitioning the window
-        # by them as well reuses the join's partitioning.
-        w = Window.partitionBy("call_taker_station_id", "__bucket", "__rid").orderBy(
-            F.col("login_time").desc_nulls_last(), F.col("agent_id").desc_nulls_last()
+        # The sessions of one station and hour are few. Listed latest login first, each call
+        # meets one row and takes the first session that covers it.
+        listed = sb.groupBy("__st", "__sb").agg(
+            F.sort_array(F.collect_list(F.struct("login_time", "agent_id", "__logout")), asc=False).alias("__sessions")
+        )
+        found = F.get(
+            F.filter("__sessions", lambda s: covers(F.col("pickup_timestamp"), s["login_time"], s["__logout"])), F.lit(0)
         )
-        joined = joined.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1)
+        joined = c.join(listed, same, "left").withColumn("__found", found)
+        return joined.select(*calls.columns, "__found.agent_id", "__found.login_time")
+    joined = c.join(sb, same & covers(c["pickup_timestamp"], sb["login_time"], sb["__logout"]), "left")
     return joined.select(*[c[x] for x in calls.columns], "agent_id", "login_time")
 
 

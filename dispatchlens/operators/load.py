@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.numeric import safe_div
-from dispatchlens.functions.time import add_seconds, date_start, epoch_seconds_of, seconds_between
+from dispatchlens.functions.time import add_seconds, date_start, epoch_seconds_of, epoch_to_wall_clock, seconds_between
 from dispatchlens.operators.cleaning import with_pickup_buckets
 from dispatchlens.operators.ordering import lead_in_order, running_aggregate
 
@@ -242,6 +242,37 @@ def erlang_c_staffing(
     )
 
 
+def answer_times(calls: DataFrame, within_seconds: int = 20) -> DataFrame:
+    """Per hour of the first ring: calls offered, abandoned and answered within ``within_seconds``.
+
+    All rows of a call id are one call, with its earliest ring and pickup; a row without an id
+    is a call of its own. A call is abandoned when all its rows lack pickup, end and station.
+    """
+    rows = calls.select(
+        "call_id",
+        epoch_to_wall_clock("ring_timestamp_unix").alias("ring"),
+        epoch_to_wall_clock("pick_up_timestamp_unix").alias("pickup"),
+        (
+            F.col("pick_up_timestamp_unix").isNull()
+            & F.col("call_end_timestamp").isNull()
+            & F.col("call_taker_station_id").isNull()
+        ).alias("abandoned"),
+    )
+    merged = rows.where(F.col("call_id").isNotNull()).groupBy("call_id").agg(
+        F.min("ring").alias("ring"), F.min("pickup").alias("pickup"), F.bool_and("abandoned").alias("abandoned")
+    )
+    each = merged.unionByName(rows.where(F.col("call_id").isNull())).where(F.col("ring").isNotNull())
+    waited = seconds_between("ring", "pickup")
+    answered = F.count_if(waited <= within_seconds)
+    return each.groupBy(F.to_date("ring").alias("ring_date"), F.hour("ring").alias("ring_hour")).agg(
+        F.count(F.lit(1)).alias("offered_calls"),
+        F.count_if("abandoned").alias("abandoned_calls"),
+        answered.alias("answered_in_time"),
+        safe_div(answered, F.count(F.lit(1))).alias("service_level"),
+        F.avg(waited).alias("avg_answer_seconds"),
+    )
+
+
 def station_load_hourly(validated: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per station, pickup date and hour: calls, mean handle time, mean sessions open at
     that station at the pickups, and Erlangs per such session -- which positions are

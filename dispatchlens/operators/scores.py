@@ -8,7 +8,8 @@ w = mean wait seconds, Hh = H / 3600, wh = w / 3600.
 * composite = w1 n / Hh + w2 / Hh + w3 / (1 + wh), weights 0.5, 0.3, 0.2 by default.
 
 Divisions by zero or NULL give NULL; NULL scores rank last; ties share a rank with gaps.
-The ranking windows run over one row per agent.
+Agents are ranked by score range: each range in a task of its own, after the agents of all
+better ranges, which a small table of counts gives.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.numeric import safe_div
 from dispatchlens.functions.time import seconds_between
 from dispatchlens.operators.cleaning import with_pickup_buckets
+from dispatchlens.operators.storage import cut_lineage
 
 DEFAULT_WEIGHTS = (0.5, 0.3, 0.2)
+#: Into how many ranges of nearly equal size agents are split to be ranked.
+SCORE_RANGES = 64
 
 
 def _stats(enriched: DataFrame, keys: list[str]) -> DataFrame:
@@ -47,8 +51,32 @@ def agent_daily_stats(enriched: DataFrame) -> DataFrame:
     return _stats(with_pickup_buckets(enriched), ["agent_id", "pickup_date"])
 
 
-def _rank_desc(score: str) -> F.Column:
-    return F.rank().over(Window.orderBy(F.col(score).desc_nulls_last())).cast("int")
+def with_ranks(df: DataFrame, ranks: dict[str, str], ranges: int = SCORE_RANGES) -> DataFrame:
+    """Add an int rank for each ``{score: rank}``: greatest first, NULL last, ties share a rank.
+
+    Rows are split at approximate quantiles of the score. Equal scores share a range, so a rank
+    is the row's rank within its range plus the rows of the ranges before. ``df`` is read several
+    times and should be cheap to read. NaN counts as the greatest value.
+    """
+    scores = list(ranks)
+    bounds = df.approxQuantile(scores, [i / ranges for i in range(1, ranges)], 0.5 / ranges)
+    split = {}
+    for i, (score, cuts) in enumerate(zip(scores, bounds)):
+        above = [F.when(F.col(score) < cut, 1).otherwise(0) for cut in sorted(set(cuts))]
+        split[f"__range{i}"] = F.when(F.col(score).isNull(), len(above) + 1).otherwise(sum(above, F.lit(0)))
+    df = df.withColumns(split)
+    sizes = (
+        df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("score"), F.col(c).alias("range")) for i, c in enumerate(split)])))
+        .groupBy("col.score", "col.range").count().collect()
+    )
+    for i, score in enumerate(scores):
+        before, seen = F.lit(0), 0
+        for row in sorted((r for r in sizes if r["score"] == i), key=lambda r: r["range"]):
+            before = F.when(F.col(f"__range{i}") == row["range"], seen).otherwise(before)
+            seen += row["count"]
+        within = F.rank().over(Window.partitionBy(f"__range{i}").orderBy(F.col(score).desc_nulls_last()))
+        df = df.withColumn(ranks[score], (within + before).cast("int"))
+    return df.drop(*split)
 
 
 def with_scores(stats: DataFrame, weights: tuple[float, float, float] = DEFAULT_WEIGHTS) -> DataFrame:
@@ -76,22 +104,13 @@ def with_scores(stats: DataFrame, weights: tuple[float, float, float] = DEFAULT_
         "composite_score",
         F.lit(w1) * F.col("calls_per_hour") + F.lit(w2) * F.col("inv_handle_time") + F.lit(w3) * F.col("inv_wait_time"),
     )
-    # Min-max scaling: the two extremes come from a one-row aggregate over the agents,
-    # attached by a window over the whole (one-row-per-agent) table.
-    everyone = Window.partitionBy()
-    lo = F.min("productivity_index").over(everyone)
-    hi = F.max("productivity_index").over(everyone)
-    scored = scored.withColumn(
-        "productivity_index_norm",
-        F.when(hi != lo, safe_div(F.col("productivity_index") - lo, hi - lo)),
-    )
-    return scored.withColumns(
-        {
-            "rank_nrpi": _rank_desc("productivity_index_norm"),
-            "rank_aps": _rank_desc("absolute_productivity"),
-            "rank_composite": _rank_desc("composite_score"),
-        }
-    )
+    # One row per agent, read again for the extremes, the score ranges and the result.
+    scored = cut_lineage(scored)
+    lo, hi = scored.agg(F.min("productivity_index"), F.max("productivity_index")).first()
+    scaled = F.lit(None).cast("double")
+    if lo != hi:
+        scaled = safe_div(F.col("productivity_index") - F.lit(lo), F.lit(hi) - F.lit(lo))
+    return with_ranks(scored.withColumn("productivity_index_norm", scaled), dict(SCORE_RANKS))
 
 
 def productivity_normalized(stats: DataFrame) -> DataFrame:

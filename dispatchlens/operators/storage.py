@@ -59,3 +59,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path``, a new folder, and read it back. The table stays."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

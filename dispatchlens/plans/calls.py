@@ -6,9 +6,11 @@ DataFrame. ``*_SQL`` constants state the same result in SQL over the raw tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.operators import cleaning, load, sampling
+from dispatchlens.operators import cleaning, load, sampling, staffing
 from dispatchlens.plans.common import (
     CLEAN_CALLS_CTE,
     clean,
@@ -160,6 +162,32 @@ def sampled_call_audit(spark: SparkSession, tables_dir: str, k: int = 5, seed: i
     return sampling.sample_per_group(clean(spark, tables_dir), k=k, seed=seed)
 
 
+def weekly_staffing_plan(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 6, 24)) -> DataFrame:
+    """Expected calls and the call-takers needed for each hour of the week from ``as_of``."""
+    return staffing.weekly_staffing_plan(clean(spark, tables_dir), as_of)
+
+
+def answer_time_report(spark: SparkSession, tables_dir: str, within_seconds: int = 20) -> DataFrame:
+    """Per hour, the calls answered in time, late or never, abandoned ones included."""
+    return load.answer_times(raw_calls(spark, tables_dir), within_seconds)
+
+
+ANSWER_TIME_REPORT_SQL = f"""
+WITH numbered AS (
+  SELECT call_id, {wall_clock_sql('ring_timestamp_unix')} AS ring, {wall_clock_sql('pick_up_timestamp_unix')} AS pickup,
+         pick_up_timestamp_unix IS NULL AND call_end_timestamp IS NULL AND call_taker_station_id IS NULL AS lost,
+         CASE WHEN call_id IS NULL THEN row_number() OVER () END AS own
+  FROM call_records
+),
+merged AS (
+  SELECT min(ring) AS ring, min(pickup) AS pickup, bool_and(lost) AS lost FROM numbered GROUP BY call_id, own
+),
+waits AS (SELECT *, {diff_seconds_sql('ring', 'pickup')} AS waited FROM merged WHERE ring IS NOT NULL)
+SELECT CAST(ring AS DATE) AS ring_date, CAST(hour(ring) AS INTEGER) AS ring_hour, count(*) AS offered_calls,
+       count(*) FILTER (WHERE lost) AS abandoned_calls, count(*) FILTER (WHERE waited <= 20) AS answered_in_time,
+       count(*) FILTER (WHERE waited <= 20) / count(*) AS service_level, avg(waited) AS avg_answer_seconds
+FROM waits GROUP BY 1, 2"""
+
 CALLS_IN_PROGRESS_PEAK_SQL = f"""
 WITH {CLEAN_CALLS_CTE},
 c AS (

@@ -37,10 +37,13 @@ def validated_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_stations(clean(spark, tables_dir), raw_activity(spark, tables_dir))
 
 
-def enriched(spark: SparkSession, tables_dir: str, on_overlap: str = "all") -> DataFrame:
-    return intervals.enrich_calls(
-        validated_calls(spark, tables_dir), agent_sessions_of(spark, tables_dir), on_overlap=on_overlap
-    )
+def enriched(
+    spark: SparkSession, tables_dir: str, on_overlap: str = "all", built: DataFrame | None = None
+) -> DataFrame:
+    """The enriched calls; ``built`` may hold the sessions if the caller needs them too."""
+    if built is None:
+        built = agent_sessions_of(spark, tables_dir)
+    return intervals.enrich_calls(validated_calls(spark, tables_dir), built, on_overlap=on_overlap)
 
 
 # ---------------------------------------------------------------------------------------

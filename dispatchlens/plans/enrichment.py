@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.operators import intervals, quality
+from dispatchlens.operators.storage import run_dir, written
 from dispatchlens.plans.common import (
     CLEAN_CALLS_CTE,
     ENRICHED_COLUMNS_SQL,
@@ -141,7 +142,8 @@ FROM enriched WHERE agent_id IS NULL"""
 
 def calls_outside_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unassigned rows at stations that do have sessions."""
-    return quality.calls_outside_sessions(enriched(spark, tables_dir), agent_sessions_of(spark, tables_dir))
+    built = agent_sessions_of(spark, tables_dir)
+    return quality.calls_outside_sessions(enriched(spark, tables_dir, built=built), built)
 
 
 CALLS_OUTSIDE_SESSIONS_SQL = f"""
@@ -151,9 +153,12 @@ FROM enriched WHERE agent_id IS NULL
   AND call_taker_station_id IN (SELECT station_id FROM agent_sessions WHERE station_id IS NOT NULL)"""
 
 
-def assignment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row account of the enriched rows."""
-    return quality.assignment_summary(enriched(spark, tables_dir), agent_sessions_of(spark, tables_dir))
+def assignment_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """One-row account of the enriched rows, written as a table at ``out`` (by default a new
+    folder under the shared one)."""
+    built = agent_sessions_of(spark, tables_dir)
+    summary = quality.assignment_summary(enriched(spark, tables_dir, built=built), built)
+    return written(summary, out or run_dir(spark, "assignment_summary"))
 
 
 ASSIGNMENT_SUMMARY_SQL = f"""
@@ -167,24 +172,26 @@ SELECT count(*) AS total_calls, count(agent_id) AS assigned_calls, count(*) - co
 FROM enriched"""
 
 
-def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of each stage of the enrichment job as one table."""
+def stage_row_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Row counts of each stage of the enrichment job, written as one table at ``out`` (by
+    default a new folder under the shared one)."""
+    built = agent_sessions_of(spark, tables_dir)
     calls = raw_calls(spark, tables_dir)
     act = raw_activity(spark, tables_dir)
     stages = [
         ("loaded_calls", calls),
         ("clean_calls", clean(spark, tables_dir)),
         ("activity_rows", act),
-        ("sessions", agent_sessions_of(spark, tables_dir)),
+        ("sessions", built),
         ("validated_calls", validated_calls(spark, tables_dir)),
-        ("enriched_rows", enriched(spark, tables_dir)),
+        ("enriched_rows", enriched(spark, tables_dir, built=built)),
     ]
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
              for name, df in stages]
-    out = parts[0]
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = counts.unionByName(p)
+    return written(counts, out or run_dir(spark, "stage_row_counts"))
 
 
 STAGE_ROW_COUNTS_SQL = f"""

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from dispatchlens.functions.erlang import erlang_c_staff
-from dispatchlens.plans import calls, common, insights, sessions
+from dispatchlens.plans import calls, common, enrichment, insights, landed, sessions
 from tests.compare import duck
 
 
@@ -110,6 +110,44 @@ def test_erlang_staffing_rows(spark, small):
         assert r.staffing_gap == pytest.approx(r.agents_required - h.avg_agents)
 
 
+def test_weekly_staffing_plan_brute_force(spark, small):
+    as_of = dt.date(2024, 6, 24)
+    clean = common.clean(spark, small).select("pickup_timestamp", "call_duration_seconds").collect()
+    counts, handled = defaultdict(int), defaultdict(list)
+    for r in clean:
+        day = r.pickup_timestamp and r.pickup_timestamp.date()
+        if day and as_of - dt.timedelta(days=21) <= day < as_of:
+            counts[day.weekday(), r.pickup_timestamp.hour] += 1
+            if r.call_duration_seconds is not None:
+                handled[r.pickup_timestamp.hour].append(r.call_duration_seconds)
+    plan = calls.weekly_staffing_plan(spark, small, as_of).collect()
+    assert {(r.plan_date, r.plan_hour) for r in plan} == {
+        (as_of + dt.timedelta(days=d), h) for d in range(7) for h in range(24)
+    } and len(plan) == 168
+    for r in plan:
+        assert r.expected_calls == pytest.approx(counts[r.plan_date.weekday(), r.plan_hour] / 3)
+        times = handled[r.plan_hour]
+        mean = sum(times) / len(times) if times else None
+        assert r.expected_handle_seconds == (pytest.approx(mean) if times else None)
+        if not times or mean <= 0:
+            assert r.agents_required is None
+        else:
+            assert r.agents_required == erlang_c_staff(r.expected_calls * mean / 3600, mean, 20.0, 0.8)[0]
+
+
+def test_reports_are_written_as_tables(spark, small, tmp_path):
+    for query in (enrichment.assignment_summary, enrichment.stage_row_counts):
+        out = str(tmp_path / query.__name__)
+        got = query(spark, small, out=out).collect()
+        assert got == spark.read.parquet(out).collect() != []
+    merged = landed.upsert_call_drops(spark, small, out=str(tmp_path / "merged"))
+    assert merged.count() == spark.read.parquet(str(tmp_path / "merged/call_history")).count() > 0
+    bad = landed.quarantine_call_lines(spark, small, out=str(tmp_path / "lines"))
+    assert bad.count() == spark.read.parquet(str(tmp_path / "merged/quarantined_lines")).count() > 0
+    good = spark.read.parquet(str(tmp_path / "lines/valid_calls"))
+    assert good.count() + bad.count() == landed.scan_calls_csv(spark, small).count()
+
+
 def test_agent_utilization_brute_force(spark, small):
     sess = common.agent_sessions_of(spark, small).where("agent_id is not null").collect()
     enriched = common.enriched(spark, small).collect()

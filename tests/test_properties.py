@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from dispatchlens.operators import concurrency, intervals
+from dispatchlens.operators import concurrency, intervals, scores
 from dispatchlens.operators.ordering import lead_in_order, running_aggregate
 
 BASE = dt.datetime(2024, 6, 1)
@@ -118,3 +118,13 @@ def test_merged_intervals_cover_the_same_instants(spark, raw):
             covered = any(r[0] == agent and r[2] <= t and (r[3] is None or t < r[3]) for r in rows)
             in_merged = any(m.login_time <= t and (m.logout_time is None or t < m.logout_time) for m in mine)
             assert covered == in_merged
+
+
+def test_ranks_over_score_ranges_equal_a_single_window(spark):
+    values = [None, 1.0, 1.0, 5.0, 5.0, 5.0, -2.0, 0.0, None, 3.5] + [float(i % 7) for i in range(40)]
+    df = spark.createDataFrame([(i, v, None) for i, v in enumerate(values)], "id int, score double, none double")
+    got = {r["id"]: r for r in scores.with_ranks(df, {"score": "rank", "none": "none_rank"}, ranges=5).collect()}
+    for i, v in enumerate(values):
+        better = sum(1 for x in values if x is not None and (v is None or x > v))
+        assert (got[i]["rank"], got[i]["none_rank"]) == (better + 1, 1)
+    assert scores.with_ranks(df.limit(0), {"score": "rank"}).collect() == []
