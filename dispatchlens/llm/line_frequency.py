@@ -21,9 +21,9 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _key(line: Column) -> Column:
-    """White space around a line doesn't matter."""
-    return F.xxhash64(F.trim(F.regexp_replace(line, r"[\t\r]", " ")))
+def _trimmed(line: Column) -> Column:
+    """White space around a line doesn't matter, nor which kind stands inside it."""
+    return F.trim(F.translate(line, "\t\r", "  "))
 
 
 def boilerplate_lines(
@@ -34,13 +34,13 @@ def boilerplate_lines(
     A line counts as repeated if it stands on at least ``min_pages`` different pages and on
     more than ``max_ratio`` of the site's pages. Blank lines never do.
     """
-    filled = F.filter(_lines(F.col("text")), lambda x: F.trim(F.regexp_replace(x, r"[\t\r]", " ")) != "")
+    filled = F.filter(F.transform(_lines(F.col("text")), _trimmed), lambda x: x != "")
     pages = (
         docs.where(F.col(site).isNotNull() & F.col("text").isNotNull())
         .select(
             F.col(site).alias("site"),
             F.xxhash64("text").alias("page"),
-            F.array_distinct(F.transform(filled, _key)).alias("lines"),
+            F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x))).alias("lines"),
         )
         .dropDuplicates(["site", "page"])
     )
@@ -67,7 +67,7 @@ def drop_boilerplate_lines(
     found = found.withColumnsRenamed({"site": "__site", "boilerplate": "__boilerplate"})
     joined = docs.drop("n_dropped_lines").join(found, F.col(site) == F.col("__site"), "left")
     lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda x: ~F.array_contains("__boilerplate", _key(x)))
+    kept = F.filter(lines, lambda x: ~F.array_contains("__boilerplate", F.xxhash64(_trimmed(x))))
     repeated = F.col("__boilerplate").isNotNull() & F.col("text").isNotNull()
     changed = F.struct(F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("n"))
     same = F.struct(F.col("text").alias("text"), F.lit(0).alias("n"))
