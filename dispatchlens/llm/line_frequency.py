@@ -27,12 +27,15 @@ def _trimmed(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 3
 ) -> DataFrame:
     """Per site that has any: ``site`` and ``boilerplate``, the keys of its repeated lines.
 
-    A line counts as repeated if it stands on at least ``min_pages`` different pages and on
-    more than ``max_ratio`` of the site's pages. Blank lines never do.
+    A line counts as repeated if it stands on more than ``max_ratio`` of the site's different
+    pages, so the number it takes follows the size of the site, and on at least ``min_pages``:
+    two pages with a line in common may as well be one page and its edited copy. Notices seldom
+    stand on all pages of a site, so the ratio is half of what one on every tenth page has.
+    Blank lines never count.
     """
     filled = F.filter(F.transform(_lines(F.col("text")), _trimmed), lambda x: x != "")
     pages = (
@@ -56,7 +59,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 10
+    docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 3
 ) -> DataFrame:
     """Remove each site's repeated lines from ``text`` and add ``n_dropped_lines``.
 

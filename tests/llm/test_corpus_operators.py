@@ -125,6 +125,15 @@ def test_only_lines_that_a_site_repeats_are_dropped(spark, empty):
     assert line_frequency.drop_boilerplate_lines(empty).count() == 0
 
 
+def test_repeated_lines_are_found_on_small_sites_and_at_low_rates(spark):
+    # Site: pages, how many of them have the notice, and whether it goes.
+    sites = {"few": (3, 3, True), "small": (9, 4, True), "pair": (40, 2, False), "rare": (200, 10, False), "often": (200, 11, True), "tenth": (500, 43, True)}
+    rows = [(s, k, f"own {k}" + "\nnotice" * (k < n)) for s, (pages, n, _) in sites.items() for k in range(pages)]
+    pages = spark.createDataFrame(rows, "source string, doc_id long, text string")
+    dropped = line_frequency.drop_boilerplate_lines(pages).groupBy("source").agg(F.sum("n_dropped_lines").alias("n"))
+    assert {r.source: r.n for r in dropped.collect()} == {s: n * goes for s, (_, n, goes) in sites.items()}
+
+
 def test_neighbours_tell_noise_from_text(spark, docs, empty):
     rows = [(_text(k, 80) if k % 2 else "%% ".join(random.Random(k).choices(WORDS, k=80)), k % 2) for k in range(300)]
     table = spark.createDataFrame(rows, "text string, label int")
