@@ -251,7 +251,7 @@ def _linked(pairs: DataFrame, points: DataFrame, texts: DataFrame, part: int, wh
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-duplicate-ids")
     sets = cut_lineage(
         with_text_columns(
-            texts.join(wanted, "doc_id", "left_semi"),
+            texts.join(wanted, "doc_id", "left_semi").distinct(),
             "shingles binary",
             lambda block: [[x.tobytes() for x in _sets(block)]],
         ).drop("text")
@@ -273,21 +273,27 @@ def near_duplicate_groups(docs: DataFrame, similarity: tuple[int, int] = (80, 10
     """
     part, whole = similarity
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    points = cut_lineage(_points(texts, similarity))
+    points = cut_lineage(_points(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
     content = ["n_shingles", "set_xor", "set_sum"]
     own_id = F.col("doc_id").isNotNull()
     classes = cut_lineage(
         points.where((F.col("n_shingles") > 0) & own_id)
-        .groupBy(content).agg(F.min("doc_id").alias("doc"))
+        .groupBy(content).agg(F.min(F.struct("doc_id", "row")).alias("first"))
+        .select(*content, F.col("first.doc_id").alias("doc"), F.col("first.row").alias("first_row"))
     )
-    # Copies are few next to the points, and only their ids need to meet them.
-    copies = points.where(own_id).select("doc_id", *content).join(classes, content).where("doc_id != doc")
-    kept = points.where(own_id).join(stored(copies.select("doc_id"), "copies"), "doc_id", "left_anti")
+    # Copies are few next to the points, and only their row numbers need to meet them. A row
+    # that comes twice is a copy of itself.
+    copies = points.where(own_id).select("row", *content).join(classes, content).where("row != first_row")
+    kept = points.where(own_id).join(stored(copies.select("row"), "copies"), "row", "left_anti")
+    classes = classes.drop("first_row")
 
     # Rows of the fine groups that several sets have in their heads.
     heads = kept.select(F.col("doc_id").alias("doc"), F.explode("head").alias("key"))
     low, high = (f("doc").over(_by("key")) for f in (F.min, F.max))
-    shared = cut_lineage(heads.select("doc", "key", low.alias("partner"), high.alias("high")).where("partner < high").drop("high"))
+    # Different texts under one id may list a group twice; what follows takes a member to come once.
+    shared = cut_lineage(
+        heads.select("doc", "key", low.alias("partner"), high.alias("high")).where("partner < high").drop("high").distinct()
+    )
 
     best = (
         shared.where("doc != partner").groupBy("doc", "partner").count()
@@ -338,7 +344,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: tuple[int, int] = (80, 10
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group; columns stay as they are."""
-    groups = near_duplicate_groups(docs, similarity)
-    extra = cut_lineage(groups.where("component_id != doc_id").select("doc_id"))
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest ``doc_id`` of each group; columns stay as they are.
+
+    Of rows with the same ``doc_id`` and text one is kept. An id with different texts goes only
+    if all of them have a near duplicate with a smaller id.
+    """
+    ids = near_duplicate_groups(docs, similarity).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max("component_id").alias("component"), F.count(F.lit(1)).alias("n")
+    )
+    # Ids that go or come more than once; all others pass without a shuffle of their texts.
+    ids = stored(ids.where("component != doc_id or n > 1"), "near-duplicates")
+    once = docs.join(ids, "doc_id", "left_anti")
+    repeated = docs.join(ids.where("component = doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(docs.columns).union(repeated.select(docs.columns))

@@ -78,6 +78,17 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_repeated_rows_hide_no_near_duplicates(spark):
+    # Each text is close enough to its neighbours only, so links to more than one partner count.
+    long = _text(77, 900).split(" ")
+    chain = [(100 + k, " ".join(long[k * 20 : k * 20 + 300])) for k in range(30)]
+    once = spark.createDataFrame([*chain, (1, ""), (2, _text(78, 50))], "doc_id long, text string")
+    twice = once.union(once)
+    got = [(r.doc_id, r.component_id) for r in jaccard_join.near_duplicate_groups(twice).collect()]
+    assert sorted(got) == sorted(2 * [(1, 1), (2, 2), *((k, 100) for k, _ in chain)])
+    assert sorted(r.doc_id for r in jaccard_join.drop_near_duplicates(twice).collect()) == [1, 2, 100]
+
+
 def test_tree_join_finds_every_pair_within_the_bound():
     rng = np.random.default_rng(5)
     points = rng.integers(0, 6, (200, 8))
