@@ -172,6 +172,19 @@ def test_articles_are_found_by_site(spark):
     assert got[10].startswith("Title b\nFirst & b line") and got[11].startswith("Title n") and got[12] == ""
 
 
+def test_all_that_varies_is_kept_and_notices_go(spark):
+    long = [_text(500 + k, 80) for k in range(8)]
+    notice = "<p>Call 112 in an emergency</p>"
+    layouts = [
+        "<article><p>lead {0}</p><div class=body><p>{1}</p>" + notice + "</div></article>",
+        "<div id=top><section><header class=entry-header><h1>lead {0}</h1></header><div class=text>{1}</div>" + notice + "</section></div>",
+    ]
+    rows = [(k, f"http://c.example/{k}", layouts[k % 2].format(k, long[k])) for k in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_wrappers.extract_articles(pages).collect()}
+    assert got == {k: f"lead {k}\n{long[k]}" for k in range(8)}
+
+
 @pytest.mark.parametrize("shards", [1, 3, 8])
 def test_shards_are_even_and_keep_copies_together(spark, shards):
     rows = [(i, _text(i, 5 + i % 90)) for i in range(1500)] + [(2000 + i, "copy " * 20) for i in range(90)] + [(3000, None), (3001, "")]
