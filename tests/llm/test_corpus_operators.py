@@ -185,6 +185,16 @@ def test_all_that_varies_is_kept_and_notices_go(spark):
     assert got == {k: f"lead {k}\n{long[k]}" for k in range(8)}
 
 
+@pytest.mark.parametrize("wrapper", ["content-sidebar-wrap", "page has-sidebar", "site comments-open"])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_names_of_layouts_hide_no_article(wrapper, tag):
+    inner = f"<{tag}><h1>Title</h1><p>{BASE}</p></{tag}><div class=sidebar>other</div><div class=comments><article class=comment>nice</article></div>"
+    page = page_wrappers.parse(f'<body><div class="ad">buy</div><div class="{wrapper}">{inner}</div></body>')
+    assert page_wrappers.article(page, set()) == f"Title\n{BASE}"
+    plain = page_wrappers.parse(f'<div class="has-sidebar"><h1>Title</h1><p>{BASE}</p></div><div class="ad">buy</div>')
+    assert page_wrappers.article(plain, set()) == f"Title\n{BASE}"
+
+
 @pytest.mark.parametrize("shards", [1, 3, 8])
 def test_shards_are_even_and_keep_copies_together(spark, shards):
     rows = [(i, _text(i, 5 + i % 90)) for i in range(1500)] + [(2000 + i, "copy " * 20) for i in range(90)] + [(3000, None), (3001, "")]
