@@ -17,6 +17,7 @@ from dispatchlens.llm import (
     packing,
     page_wrappers,
     quality_rules,
+    secret_links,
 )
 from dispatchlens.sources.tables import table_path
 
@@ -114,3 +115,18 @@ def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page, found by its site's wrapper."""
     found = page_wrappers.extract_articles(_table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def secrets_in_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets: those plain by themselves, and parts of credentials."""
+    found = secret_links.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in secret_links.ALONE],
+        F.sha2(secret_links.span_list(of_kinds(*secret_links.ALONE)), 256).alias("base_sha256"),
+        secret_links.span_list(F.col("secrets")).alias("spans"),
+    )
