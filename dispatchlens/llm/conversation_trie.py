@@ -95,7 +95,7 @@ def shared_beginnings(conversations: DataFrame, forks: DataFrame) -> DataFrame:
     ``base_id`` as they were (all if it has fewer, none if there is no such conversation), then its
     own turns after its first ``head``. A conversation with ``head`` 0 stays as it is; only those
     listed are in the trie. Turns are ordered by ``turn``, NULL first, then by role and
-    checksum; a NULL role or text is empty. Repeated rows are turns of their own; repeated forks
+    text; a NULL role or text is empty. Repeated rows are turns of their own; repeated forks
     count once. ``conv_id`` must have one fork at most.
 
     A node is named by its smallest member ``conv_id`` and its ``depth``. ``n_convs`` members begin

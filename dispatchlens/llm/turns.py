@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE = 4096
+OPENING = 40
 #: Characters that aren't white space of ASCII.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,15 +50,15 @@ def numbered_turns(conversations: DataFrame, missing: str, **extra: Column) -> D
     """``conv_id``, ``turn``, the checksums, ``extra`` columns of ``role`` and ``text``, and
     ``number``: 1, 2, ... in each conversation by turn, NULL first.
 
-    A NULL role or text is read as ``missing``. Rows of one turn are ordered by role, then by
-    checksum, so equal rows stand together. Rows without a ``conv_id`` belong to no conversation.
+    A NULL role or text is read as ``missing``. Rows of one turn are ordered by role, then by the
+    first ``OPENING`` characters of the text, then by checksum, so equal rows stand together. Rows without a ``conv_id`` belong to no conversation.
     """
     filled = conversations.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
         *[F.coalesce(F.col(c), F.lit(missing)).alias(c) for c in ("role", "text")],
     )
     rows = filled.select(
-        "conv_id", "turn", "role", *checksums(F.col("role"), F.col("text")), *[c.alias(n) for n, c in extra.items()]
+        "conv_id", "turn", "role", F.left("text", F.lit(OPENING)).alias("opening"), *checksums(F.col("role"), F.col("text")), *[c.alias(n) for n, c in extra.items()]
     )
-    order = [F.col("turn").asc_nulls_first(), *map(F.col, ("role", "code_a", "code_b"))]
-    return running(rows, "conv_id", F.col("turn"), order, {"number": F.lit(1).cast("long")}).drop("role")
+    order = [F.col("turn").asc_nulls_first(), *map(F.col, ("role", "opening", "code_a", "code_b"))]
+    return running(rows, "conv_id", F.col("turn"), order, {"number": F.lit(1).cast("long")}).drop("role", "opening")
