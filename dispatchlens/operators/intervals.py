@@ -3,10 +3,9 @@
 Two questions are asked of every call:
 
 * *who answered?* -- sessions at the call's station with ``login <= pickup < logout``
-  (open sessions never end). :func:`attribute_calls` answers it with an equi-join on
-  (station, time bucket) plus the range condition: each session is listed once per bucket
-  it covers, each call falls in one bucket, so a call only meets sessions of its own
-  station and hour and no pair is produced twice.
+  (open sessions never end). :func:`attribute_calls` looks each call up in two small lists:
+  the sessions of its station and hour, and the station's long ones. A session that
+  stays open, or lasts over a week, is listed once, not once for every hour until the last call.
 * *how many were on shift?* -- sessions at any station open at the pickup.
   :func:`open_sessions_at` answers it with a sweep: +1 at each login, -1 at each logout,
   running-summed in time order. It is evaluated for the distinct pickup seconds only (at
@@ -19,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import epoch_seconds_of, time_bucket
+from dispatchlens.functions.time import epoch_seconds_of, seconds_between, time_bucket
 from dispatchlens.operators.ordering import running_aggregate
 from dispatchlens.operators.storage import cut_lineage
 from dispatchlens.sources.tables import CALL_COLUMNS
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
+#: Closed sessions longer than this are listed once for their station, like open ones.
+LONG_SECONDS = 7 * DAY_SECONDS
 
 ENRICHED_COLUMNS = [
     *CALL_COLUMNS,
@@ -45,70 +46,51 @@ def max_time(df: DataFrame, column: str) -> F.Column | None:
     return None if value is None else F.lit(value).cast("timestamp_ntz")
 
 
-def session_buckets(
-    sessions: DataFrame,
-    bucket_width: int,
-    open_until,
-    key: str = "station_id",
+def covers(pickup: F.Column, login: F.Column, logout: F.Column) -> F.Column:
+    """Half-open coverage test; a NULL logout never ends."""
+    return (login <= pickup) & (logout.isNull() | (pickup < logout))
+
+
+def with_covering_sessions(
+    calls: DataFrame, sessions: DataFrame, out: str = "covering", bucket_width: int = HOUR_SECONDS
 ) -> DataFrame:
-    """Sessions listed once per time bucket they cover, as ``__bucket``. Open sessions
-    are taken to cover up to ``open_until`` (a timestamp literal or None)."""
-    start_b = time_bucket("login_time", bucket_width)
-    if open_until is None:
-        end_b = F.coalesce(time_bucket("logout_time", bucket_width), start_b)
-    else:
-        end_b = F.coalesce(
-            time_bucket("logout_time", bucket_width), F.greatest(start_b, time_bucket(open_until, bucket_width))
-        )
-    return sessions.where(F.col(key).isNotNull() & F.col("login_time").isNotNull()).withColumn(
-        "__bucket", F.explode(F.sequence(start_b, end_b))
+    """Add ``out``: the sessions at the call's station that cover its pickup, an array of structs
+    of ``login_time``, ``agent_id`` and ``logout_time``; empty when the station or the pickup is
+    NULL. Every call stays one row, whatever it matches."""
+    usable = sessions.where(F.col("station_id").isNotNull() & F.col("login_time").isNotNull())
+    lasting = F.col("logout_time").isNull() | (seconds_between("login_time", "logout_time") > LONG_SECONDS)
+    listed = F.collect_list(F.struct("login_time", "agent_id", "logout_time"))
+    hours = F.sequence(time_bucket("login_time", bucket_width), time_bucket("logout_time", bucket_width))
+    short = (
+        usable.where(~lasting).withColumn("__hour", F.explode(hours))
+        .groupBy(F.col("station_id").alias("__at"), "__hour").agg(listed.alias("__short"))
     )
+    long = usable.where(lasting).groupBy(F.col("station_id").alias("__there")).agg(listed.alias("__long"))
 
+    def covering(name: str) -> F.Column:
+        found = F.filter(name, lambda s: covers(F.col("pickup_timestamp"), s["login_time"], s["logout_time"]))
+        return F.coalesce(found, F.array().cast(short.schema["__short"].dataType))
 
-def covers(pickup: F.Column, login: F.Column, logout: F.Column) -> F.Column:
-    """Half-open coverage test; a NULL logout never ends."""
-    return (login <= pickup) & (logout.isNull() | (pickup < logout))
+    station, hour = F.col("call_taker_station_id"), time_bucket("pickup_timestamp", bucket_width)
+    joined = calls.join(short, (station == F.col("__at")) & (hour == F.col("__hour")), "left").join(
+        long, station == F.col("__there"), "left"
+    )
+    return joined.select(*[calls[c] for c in calls.columns], F.concat(covering("__short"), covering("__long")).alias(out))
 
 
 def attribute_calls(
-    calls: DataFrame,
-    sessions: DataFrame,
-    bucket_width: int = HOUR_SECONDS,
-    on_overlap: str = "all",
-    open_until: F.Column | None = None,
+    calls: DataFrame, sessions: DataFrame, bucket_width: int = HOUR_SECONDS, on_overlap: str = "all"
 ) -> DataFrame:
     """Each call row with ``agent_id`` and ``login_time`` of the covering session at its
     station: one row per match when ``on_overlap='all'``, the latest login (then greatest
     agent id) when ``'latest'``; one NULL row when nothing matches. Calls keep all their
-    columns; a NULL station or pickup matches nothing. Open sessions are listed up to
-    ``open_until``, by default the latest pickup of ``calls``.
+    columns; a NULL station or pickup matches nothing.
     """
     if on_overlap not in ("all", "latest"):
         raise ValueError("on_overlap must be 'all' or 'latest'")
-    if open_until is None:
-        open_until = max_time(calls, "pickup_timestamp")
-    sb = session_buckets(sessions, bucket_width, open_until).select(
-        F.col("station_id").alias("__st"),
-        F.col("__bucket").alias("__sb"),
-        F.col("agent_id"),
-        F.col("login_time"),
-        F.col("logout_time").alias("__logout"),
-    )
-    c = calls.withColumn("__bucket", time_bucket("pickup_timestamp", bucket_width))
-    same = (c["call_taker_station_id"] == F.col("__st")) & (c["__bucket"] == F.col("__sb"))
-    if on_overlap == "latest":
-        # The sessions of one station and hour are few. Listed latest login first, each call
-        # meets one row and takes the first session that covers it.
-        listed = sb.groupBy("__st", "__sb").agg(
-            F.sort_array(F.collect_list(F.struct("login_time", "agent_id", "__logout")), asc=False).alias("__sessions")
-        )
-        found = F.get(
-            F.filter("__sessions", lambda s: covers(F.col("pickup_timestamp"), s["login_time"], s["__logout"])), F.lit(0)
-        )
-        joined = c.join(listed, same, "left").withColumn("__found", found)
-        return joined.select(*calls.columns, "__found.agent_id", "__found.login_time")
-    joined = c.join(sb, same & covers(c["pickup_timestamp"], sb["login_time"], sb["__logout"]), "left")
-    return joined.select(*[c[x] for x in calls.columns], "agent_id", "login_time")
+    found = with_covering_sessions(calls, sessions, "__found", bucket_width)
+    one = F.explode_outer("__found") if on_overlap == "all" else F.array_max("__found")
+    return found.select(*calls.columns, one.alias("__one")).select(*calls.columns, "__one.agent_id", "__one.login_time")
 
 
 def _boundaries(sessions: DataFrame, distinct_agents: bool, bucket_width: int, key: str | None = None) -> DataFrame:
@@ -219,9 +201,8 @@ def enrich_calls(
     counts = cut_lineage(
         open_sessions_at(validated_calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
     )
-    open_until = max_time(counts, "pickup_timestamp")
     counted = with_open_sessions(
         validated_calls, sessions, "total_number_of_agents", distinct_agents, bucket_width, counts=counts
     )
-    attributed = attribute_calls(counted, sessions, bucket_width, on_overlap, open_until)
+    attributed = attribute_calls(counted, sessions, bucket_width, on_overlap)
     return attributed.select(*ENRICHED_COLUMNS)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import epoch_to_wall_clock
+from dispatchlens.operators.cleaning import incomplete_call
+from dispatchlens.operators.intervals import with_covering_sessions
 from dispatchlens.operators.storage import stored
 
 
@@ -102,3 +104,28 @@ def call_drop_reasons(calls: DataFrame, activity: DataFrame) -> DataFrame:
         .groupBy("ring_date", "reason")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
+
+
+def stage_row_counts(calls: DataFrame, activity: DataFrame, sessions: DataFrame, enriched: DataFrame | None = None) -> DataFrame:
+    """``stage`` and ``row_count`` of every stage of the enrichment, from raw ``calls`` on.
+
+    One pass over the calls counts all their stages: each call is flagged, not filtered. Enriched
+    rows are counted in ``enriched`` if it is there, otherwise by the sessions that cover each call.
+    """
+    stages = flag_known_station(calls, activity).withColumn("__clean", ~incomplete_call())
+    if enriched is None:
+        pickup = epoch_to_wall_clock("pick_up_timestamp_unix").alias("pickup_timestamp")
+        stages = with_covering_sessions(stages.select("call_taker_station_id", pickup, "__clean", "__station_known"), sessions, "__covering")
+        rows = F.greatest(F.size("__covering"), F.lit(1)).cast("long")
+    else:
+        rows = F.lit(0).cast("long")
+    valid = F.col("__clean") & F.col("__station_known")
+    one = stages.agg(
+        F.count(F.lit(1)).alias("loaded_calls"), F.count_if("__clean").alias("clean_calls"),
+        F.count_if(valid).alias("validated_calls"), F.coalesce(F.sum(F.when(valid, rows)), F.lit(0)).alias("enriched_rows"),
+    )
+    if enriched is not None:
+        one = one.drop("enriched_rows").crossJoin(enriched.agg(F.count(F.lit(1)).alias("enriched_rows")))
+    one = one.crossJoin(activity.agg(F.count(F.lit(1)).alias("activity_rows"))).crossJoin(sessions.agg(F.count(F.lit(1)).alias("sessions")))
+    names = ["loaded_calls", "clean_calls", "activity_rows", "sessions", "validated_calls", "enriched_rows"]
+    return one.unpivot([], names, "stage", "row_count")

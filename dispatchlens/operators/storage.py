@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +66,40 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path``, a new folder, and read it back. The table stays."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_VERSIONS = ("version-a", "version-b")
+
+
+def current_output(spark: SparkSession, folder: str) -> str | None:
+    """The folder of a job's latest complete output under ``folder``; None before its first run."""
+    pointer = posixpath.join(folder, "current")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pointer)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return posixpath.join(folder, spark.read.text(pointer).first()[0])
+
+
+def replace_output(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder with a job's tables, then make it the current output.
+
+    Two folders take turns, and a small file names the current one. It changes in one step after
+    all tables are written: a run that fails leaves the earlier output as it was, and readers of
+    the earlier output can finish until the run after this one. One run of a job at a time.
+    ``write`` must overwrite what an unfinished run has left in its folder.
+    """
+    before = current_output(spark, folder)
+    name = _VERSIONS[before is not None and before.endswith(_VERSIONS[0])]
+    path = posixpath.join(folder, name)
+    write(path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(hadoop.Path(folder).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    draft = hadoop.Path(posixpath.join(folder, f"next-{uuid.uuid4().hex}"))
+    stream = draft.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(draft)
+    stream.write(bytearray(name.encode()))
+    stream.close()
+    kinds = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(kinds, 1)
+    how[0] = kinds.OVERWRITE
+    files.rename(draft, hadoop.Path(posixpath.join(folder, "current")), how)
+    return path

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dispatchlens.operators import intervals, quality
 from dispatchlens.operators.storage import run_dir, written
@@ -175,22 +174,8 @@ FROM enriched"""
 def stage_row_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Row counts of each stage of the enrichment job, written as one table at ``out`` (by
     default a new folder under the shared one)."""
-    built = agent_sessions_of(spark, tables_dir)
-    calls = raw_calls(spark, tables_dir)
-    act = raw_activity(spark, tables_dir)
-    stages = [
-        ("loaded_calls", calls),
-        ("clean_calls", clean(spark, tables_dir)),
-        ("activity_rows", act),
-        ("sessions", built),
-        ("validated_calls", validated_calls(spark, tables_dir)),
-        ("enriched_rows", enriched(spark, tables_dir, built=built)),
-    ]
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-             for name, df in stages]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    calls, activity = raw_calls(spark, tables_dir), raw_activity(spark, tables_dir)
+    counts = quality.stage_row_counts(calls, activity, agent_sessions_of(spark, tables_dir))
     return written(counts, out or run_dir(spark, "stage_row_counts"))
 
 

@@ -202,8 +202,10 @@ SELECT * FROM pos WHERE position <= 50"""
 def agent_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per call-taker and day: logged-in time, handle time and their ratio."""
     built = agent_sessions_of(spark, tables_dir)
-    e = enriched(spark, tables_dir, built=built)
-    return concurrency.agent_utilization(built, e, intervals.max_time(e, "pickup_timestamp"))
+    calls = validated_calls(spark, tables_dir)
+    return concurrency.agent_utilization(
+        built, intervals.enrich_calls(calls, built), intervals.max_time(calls, "pickup_timestamp")
+    )
 
 
 def station_load_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

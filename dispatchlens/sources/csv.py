@@ -1,7 +1,12 @@
 """CSV files in and out: fixed-schema readers, the headered sink, and type inference.
 
 Wall-clock times are written and read as ``yyyy-MM-dd HH:mm:ss`` and NULL is an empty
-cell. Doubles are written in their shortest round-trip form, so they read back exactly.
+cell; an empty text is NULL, too. All other text comes back unchanged: quotes are doubled, a
+backslash is a character like any other, and a quoted cell may hold line breaks. Doubles are
+written in their shortest round-trip form, so they read back exactly.
+
+As a cell may hold line breaks, a file is read by one task. Folders written here have many
+files; give ``one_line_rows=True`` for a huge single file without line breaks in its cells.
 """
 
 from __future__ import annotations
@@ -25,6 +30,10 @@ _CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": CANONICAL_TIME_FORMAT,
     "nullValue": "",
+    "emptyValue": "",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
     "mode": "PERMISSIVE",
     # Text is kept exactly as written: no trimming on either side.
     "ignoreLeadingWhiteSpace": "false",
@@ -35,19 +44,25 @@ _INT = r"^[+-]?\d+\z"
 _DOUBLE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z|^NaN\z|^[+-]?Infinity\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def _without_empty_text(df: DataFrame) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in texts else F.col(c) for c in df.columns])
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, one_line_rows: bool = False) -> DataFrame:
     """Headered CSV with a fixed schema bound by position; bad cells become NULL."""
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return _without_empty_text(spark.read.options(**_CSV_OPTIONS, multiLine=not one_line_rows).schema(schema).csv(path))
 
 
-def read_calls_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_calls_csv(spark: SparkSession, path: str, one_line_rows: bool = False) -> DataFrame:
     """Call rows from headered CSV files with the seven-column calls schema."""
-    return read_csv(spark, path, CALLS_SCHEMA)
+    return read_csv(spark, path, CALLS_SCHEMA, one_line_rows)
 
 
-def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_activity_csv(spark: SparkSession, path: str, one_line_rows: bool = False) -> DataFrame:
     """Log rows from headered CSV files, with the event time parsed."""
-    return read_csv(spark, path, ACTIVITY_SCHEMA).withColumn("timestamp_parsed", strict_timestamp("timestamp"))
+    rows = read_csv(spark, path, ACTIVITY_SCHEMA, one_line_rows)
+    return rows.withColumn("timestamp_parsed", strict_timestamp("timestamp"))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -106,7 +121,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str, one_line_rows: bool = False) -> DataFrame:
     """Headered CSV with column types inferred from the values (see :func:`infer_types`)."""
-    raw = spark.read.options(**_CSV_OPTIONS).csv(path)
-    return infer_types(raw)
+    raw = spark.read.options(**_CSV_OPTIONS, multiLine=not one_line_rows).csv(path)
+    return infer_types(_without_empty_text(raw))
