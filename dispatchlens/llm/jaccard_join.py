@@ -130,40 +130,45 @@ def _points(docs: DataFrame, similarity: tuple[int, int]) -> DataFrame:
 
 def tree_join(
     group: np.ndarray, size: np.ndarray, part_of: np.ndarray, points: np.ndarray, part: int, whole: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one group, from different parts, that may be similar enough.
 
-    Rows come sorted by group. Boxes over eight rows, then over eight boxes and so on, hold the
-    range of groups, the largest coordinates and the smallest size. The join walks down from
-    the root with all pairs of boxes that still pass.
+    Boxes over eight rows, then over eight boxes and so on, hold the range of groups, the largest
+    coordinates and the smallest size; ``points`` are bytes, in which ``FULL`` means so many or
+    more. The join walks down from the root, a slice of pairs of boxes at a time and the deepest
+    ones first. So memory holds the rows and ``CHUNK`` pairs a level, however many pairs there are.
     """
     order = np.lexsort((size, group))
-    levels = [(group[order], group[order], size[order], points[order].astype(np.int64))]
+    levels = [(group[order], group[order], size[order], points[order])]
     while len(levels[-1][0]) > 1:
         first, last, least, most = levels[-1]
         at = np.arange(0, len(first), _FANOUT)
         levels.append((first[at], np.maximum.reduceat(last, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at, axis=0)))
-    left = right = np.zeros(min(1, len(order)), np.int64)
     steps = np.arange(_FANOUT)
-    for depth in range(len(levels) - 1, -1, -1):
+    root = np.zeros(min(1, len(order)), np.int64)
+    waiting = [(len(levels) - 1, root, root)]
+    while waiting:
+        depth, left, right = waiting.pop()
         first, last, least, most = levels[depth]
-        if depth < len(levels) - 1:
-            left = (left[:, None] * _FANOUT + np.repeat(steps, _FANOUT)).ravel()
-            right = (right[:, None] * _FANOUT + np.tile(steps, _FANOUT)).ravel()
         ok = (left <= right) & (right < len(first))
         left, right = left[ok], right[ok]
         ok = (first[right] <= last[left]) & (first[left] <= last[right])
         if depth == 0:
             ok &= (left < right) & (part_of[order[left]] != part_of[order[right]])
         left, right = left[ok], right[ok]
-        keep = np.zeros(len(left), bool)
-        for k in range(0, len(left), CHUNK):
-            a, b = left[k : k + CHUNK], right[k : k + CHUNK]
-            bound = np.minimum(most[a], most[b]).sum(1)
-            # overlap / (a + b - overlap) >= part / whole, solved for the overlap
-            keep[k : k + CHUNK] = bound * (part + whole) >= part * (least[a] + least[b])
-        left, right = left[keep], right[keep]
-    return order[left], order[right]
+        common = np.minimum(most[left], most[right])
+        # overlap / (a + b - overlap) >= part / whole, solved for the overlap
+        enough = common.sum(1, dtype=np.int64) * (part + whole) >= part * (least[left] + least[right])
+        ok = enough | (common == FULL).any(1)
+        left, right = left[ok], right[ok]
+        if depth == 0:
+            yield order[left], order[right]
+            continue
+        for k in range(0, len(left), CHUNK // _FANOUT**2):
+            a, b = left[k : k + CHUNK // _FANOUT**2], right[k : k + CHUNK // _FANOUT**2]
+            waiting.append((
+                depth - 1, (a[:, None] * _FANOUT + np.repeat(steps, _FANOUT)).ravel(), (b[:, None] * _FANOUT + np.tile(steps, _FANOUT)).ravel()
+            ))
 
 
 def _meet_here(home: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
@@ -179,23 +184,19 @@ def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
 
-        def join() -> pa.RecordBatch:
+        def join() -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(waiting)
-            key, doc, component, size = (rows.column(c).to_numpy() for c in ("key", "doc", "component", "n_shingles"))
+            key, doc, component, size, home = (
+                rows.column(c).to_numpy() for c in ("key", "doc", "component", "n_shingles", "home")
+            )
             points = np.frombuffer(b"".join(rows.column("coarse").to_pylist()), "u1").reshape(-1, COORDINATES)
-            points = np.where(points == FULL, np.int32(1 << 24), points)  # so many or more
-            i, j = tree_join(key, size, component, points, part, whole)
-            home = rows.column("home").to_numpy()
             first = rows.column("first").combine_chunks().flatten().to_numpy().reshape(-1, FIRST)
-            here = [
-                _meet_here(home[i[k : k + CHUNK]], first[i[k : k + CHUNK]], first[j[k : k + CHUNK]])
-                for k in range(0, len(i), CHUNK)
-            ]
-            here = np.concatenate([np.zeros(0, bool), *here])
-            i, j = i[here], j[here]
-            a, b = np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])
-            pairs = np.unique(np.stack([a, b]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+            for i, j in tree_join(key, size, component, points, part, whole):
+                here = _meet_here(home[i], first[i], first[j])
+                i, j = i[here], j[here]
+                if len(i):
+                    a, b = np.minimum(doc[i], doc[j]), np.maximum(doc[i], doc[j])
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -205,12 +206,12 @@ def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
             cut = int(np.searchsorted(key, key[-1]))
             if cut or (waiting and waiting[-1].column("key")[-1].as_py() != key[0]):
                 waiting.append(batch.slice(0, cut))
-                yield join()
+                yield from join()
                 waiting = []
                 batch = batch.slice(cut)
             waiting.append(batch)
         if waiting:
-            yield join()
+            yield from join()
 
     return leaves.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long").distinct()
 

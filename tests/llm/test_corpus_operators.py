@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -91,18 +92,34 @@ def test_repeated_rows_hide_no_near_duplicates(spark):
 
 def test_tree_join_finds_every_pair_within_the_bound():
     rng = np.random.default_rng(5)
-    points = rng.integers(0, 6, (200, 8))
-    group, part_of, size = np.sort(rng.integers(0, 9, 200)), rng.integers(0, 3, 200), points.sum(1)
-    i, j = jaccard_join.tree_join(group, size, part_of, points, 80, 100)
-    found = {frozenset(p) for p in zip(i.tolist(), j.tolist())}
-    assert len(found) == len(i)
+    points = rng.integers(0, 6, (200, 8)).astype("u1")
+    points[:9, 0] = jaccard_join.FULL  # so many or more
+    group, part_of, size = np.sort(rng.integers(0, 9, 200)), rng.integers(0, 3, 200), points.sum(1, dtype=int)
+    size[:9] += rng.integers(0, 900, 9)
+    pairs = [p for i, j in jaccard_join.tree_join(group, size, part_of, points, 80, 100) for p in zip(i.tolist(), j.tolist())]
+    found = {frozenset(p) for p in pairs}
+    least = np.minimum(points[:, None], points[None])
+    assert len(found) == len(pairs)
     assert found == {
         frozenset((a, b)) for a in range(200) for b in range(a)
         if group[a] == group[b] and part_of[a] != part_of[b]
-        and np.minimum(points[a], points[b]).sum() * 180 >= 80 * (size[a] + size[b])
+        and (least[a, b].sum(dtype=int) * 180 >= 80 * (size[a] + size[b]) or (least[a, b] == jaccard_join.FULL).any())
     }
 
 
+def test_tree_join_needs_little_memory_for_many_similar_points():
+    n = 8192
+    rng = np.random.default_rng(6)
+    points = (20 + rng.integers(0, 2, (n, jaccard_join.COORDINATES))).astype("u1")
+    found, size = 0, points.sum(1, dtype=int)
+    tracemalloc.start()
+    for i, _ in jaccard_join.tree_join(np.zeros(n, int), size, np.arange(n), points, 80, 100):
+        found += len(i)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == n * (n - 1) // 2 and peak < 60 << 20
+
+
 @pytest.mark.parametrize("windows_per_scan", [200_000, 60])
 def test_benchmark_hits(spark, docs, windows_per_scan):
     items = [(1, _text(12, 60)), (2, "A, b c! D"), (2, "a b c d"), (None, None), (10, ""), (3, " ".join(BASE.split(" ")[40:70]))]
