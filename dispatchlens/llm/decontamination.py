@@ -14,8 +14,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dispatchlens.llm.texts import Block, byte_codes, rolling, with_text_columns, words
+from dispatchlens.llm.texts import Block, byte_codes, keeping_columns, rolling, with_text_columns, words
 
 #: Words consist of ASCII letters, digits and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -151,5 +152,7 @@ def _scan(docs: DataFrame, sent, earlier: bool) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The documents in which no window of a benchmark item occurs, with their own columns."""
-    found = find_benchmark_hits(docs, benchmark, length)
-    return found.where(F.size("hit_spans") == 0).select(docs.columns)
+    return keeping_columns(
+        docs, StructType.fromDDL(_HITS).names,
+        lambda own: find_benchmark_hits(own, benchmark, length).where(F.size("hit_spans") == 0),
+    )

@@ -5,18 +5,29 @@ whole, so each line is measured against its own site: pages that contain the lin
 the pages of the site. Copies of a page count once, or a page copied often enough would make
 its own lines look like boilerplate.
 
+A closing brace or a heading like "References" recurs as well, but it belongs to the text. So a
+line of fewer than ``LONG`` characters must name something and stand near the top or the end of
+its page, where menus and notices are.
+
 Only hashes of lines are shuffled, counted in part before they move. The lines found are few:
 a site can have no more of them than its mean number of lines per page divided by the ratio.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.operators.storage import stored
 
 
+LONG = 20
+#: So many lines from the top and from the end of a page.
+EDGE = 5
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
@@ -26,6 +37,13 @@ def _trimmed(line: Column) -> Column:
     return F.trim(F.translate(line, "\t\r", "  "))
 
 
+def _may_repeat(lines: Column) -> Callable[[Column, Column], Column]:
+    """Whether a trimmed line, given with its place in ``lines``, can be boilerplate."""
+    return lambda line, place: (F.char_length(line) >= LONG) | (
+        ((place < EDGE) | (place >= F.size(lines) - EDGE)) & line.rlike(r"\p{L}{2}")
+    )
+
+
 def boilerplate_lines(
     docs: DataFrame, site: str = "source", max_ratio: float = 0.05, min_pages: int = 3
 ) -> DataFrame:
@@ -37,7 +55,8 @@ def boilerplate_lines(
     stand on all pages of a site, so the ratio is half of what one on every tenth page has.
     Blank lines never count.
     """
-    filled = F.filter(F.transform(_lines(F.col("text")), _trimmed), lambda x: x != "")
+    lines = F.transform(_lines(F.col("text")), _trimmed)
+    filled = F.filter(lines, _may_repeat(lines))
     pages = (
         docs.where(F.col(site).isNotNull() & F.col("text").isNotNull())
         .select(
@@ -70,7 +89,10 @@ def drop_boilerplate_lines(
     found = found.withColumnsRenamed({"site": "__site", "boilerplate": "__boilerplate"})
     joined = docs.drop("n_dropped_lines").join(found, F.col(site) == F.col("__site"), "left")
     lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda x: ~F.array_contains("__boilerplate", F.xxhash64(_trimmed(x))))
+    may_repeat = _may_repeat(lines)
+    kept = F.filter(
+        lines, lambda x, place: ~(F.array_contains("__boilerplate", F.xxhash64(_trimmed(x))) & may_repeat(_trimmed(x), place))
+    )
     repeated = F.col("__boilerplate").isNotNull() & F.col("text").isNotNull()
     changed = F.struct(F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("n"))
     same = F.struct(F.col("text").alias("text"), F.lit(0).alias("n"))

@@ -38,6 +38,10 @@ _ID_BYTES = 4
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The one token that isn't made of bytes. It takes the id after all others.
+END_OF_TEXT = "<|endoftext|>"
+
+
 @lru_cache(maxsize=4)
 def tokenizer(ranks_file: str) -> Encoding:
     """Byte-level tokenizer of a vocabulary file: a token in base 64 and its id on each line.
@@ -46,7 +50,14 @@ def tokenizer(ranks_file: str) -> Encoding:
     """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Encoding(os.path.basename(ranks_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+def token_ids(encoding: Encoding, text: str) -> list[int]:
+    """Ids of a text; ``END_OF_TEXT`` in it is one token."""
+    if END_OF_TEXT in text:
+        return encoding.encode(text, allowed_special="all")
+    return encoding.encode_ordinary(text)
 
 
 def cut_points(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -72,7 +83,7 @@ def token_pieces(
         for batch in batches:
             rows: list[tuple] = []
             for k, text in enumerate(batch.column("text")):
-                ids = array("I", encoding.encode_ordinary(text.as_py() or "")).tobytes() + end
+                ids = array("I", token_ids(encoding, text.as_py() or "")).tobytes() + end
                 for piece, (start, length) in enumerate(cut_points(len(ids) // _ID_BYTES, capacity)):
                     own = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
                     rows.append((k, piece, start, length, zlib.crc32(own), own))

@@ -198,3 +198,13 @@ def with_text_columns(
             )
 
     return docs.mapInArrow(add, StructType(kept + added.fields))
+
+
+def keeping_columns(docs: DataFrame, added: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step``, which adds the columns ``added``, and return the columns of ``docs`` alone.
+
+    Columns of ``docs`` with those names are set aside meanwhile, so they come back unchanged.
+    """
+    aside = {name: f"__own_{name}" for name in added if name in docs.columns}
+    done = step(docs.withColumnsRenamed(aside)).drop(*added)
+    return done.withColumnsRenamed({own: name for name, own in aside.items()}).select(docs.columns)
