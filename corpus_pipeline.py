@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.llm import decontamination, jaccard_join, line_frequency, neighbour_classifier, packing, queries
+from dispatchlens.llm.texts import keeping_columns
+from dispatchlens.llm.turns import WORD
 from dispatchlens.operators.storage import stored
 from dispatchlens.sources.tables import table_path
 
@@ -17,16 +19,21 @@ from dispatchlens.sources.tables import table_path
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents whose nearest labelled neighbours are of low quality."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    scored = neighbour_classifier.score_documents(docs, queries.fit_quality(docs, labels))
-    return scored.where(F.col("score") >= queries.MIN_QUALITY).select(docs.columns)
+    model = queries.fit_quality(docs, labels)
+    return keeping_columns(
+        docs, ["score"],
+        lambda own: neighbour_classifier.score_documents(own, model).where(F.col("score") >= queries.MIN_QUALITY),
+    )
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that a source repeats; documents of nothing else go with them."""
-    cleaned = line_frequency.drop_boilerplate_lines(docs)
-    kept = cleaned.where((F.col("n_dropped_lines") == 0) | (F.trim("text") != ""))
-    changed = F.when(F.col("n_dropped_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", changed).select(docs.columns)
+    """Remove lines that a source repeats, and documents without a word left."""
+    def clean(own: DataFrame) -> DataFrame:
+        cleaned = line_frequency.drop_boilerplate_lines(own)
+        changed = F.when(F.col("n_dropped_lines") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+        return cleaned.where(F.col("text").rlike(WORD)).withColumn("n_chars", changed)
+
+    return keeping_columns(docs, ["n_dropped_lines"], clean)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
