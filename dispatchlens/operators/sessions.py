@@ -61,6 +61,16 @@ def _ordered(df: DataFrame, tie_order: str) -> DataFrame:
 _ORDER = ["__pos", "__rank", "__anull", "action_type"]
 
 
+def log_sequence(events: DataFrame, tie_order: str = "login_first") -> DataFrame:
+    """Add the columns that order the events of an agent and station, see :func:`log_order`."""
+    return _ordered(events, tie_order)
+
+
+def log_order() -> list[str]:
+    """Names of the ordering columns, ``__pos`` (seconds) first."""
+    return list(_ORDER)
+
+
 def log_events(activity: DataFrame) -> DataFrame:
     """Distinct timed events: ``call_taker_id``, ``call_taker_station_id``,
     ``timestamp_parsed``, ``action_type``."""

@@ -80,3 +80,8 @@ def read_agent_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical lines of the CSV files dropped late into the landing area."""
     return read_table(spark, table_path(tables_dir, "landing_lines"), LANDING_SCHEMA)
+
+
+def read_late_activity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Physical lines of log files that offline stations sent days later."""
+    return read_table(spark, table_path(tables_dir, "late_activity_lines"), LANDING_SCHEMA)
