@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,7 +65,8 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 def group_counts(docs: DataFrame) -> np.ndarray:
     """How many documents have a shingle in each of a fixed number of groups.
 
-    Each task adds up its own documents; only sums of fixed size leave it.
+    Each task adds up its own documents; only sums of fixed size leave it, and those of all tasks
+    are added one by one as they come.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,12 +81,18 @@ def group_counts(docs: DataFrame) -> np.ndarray:
             names=["chunk", "counts"],
         )
 
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.sum([np.frombuffer(x, np.int64) for x in parts["counts"]], axis=0)
-        return pd.DataFrame({"chunk": parts["chunk"].iloc[:1], "counts": [total.tobytes()]})
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
+                own = np.frombuffer(counts.as_buffer(), np.int64)
+                totals[chunk] = totals[chunk] + own if chunk in totals else own.copy()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], names=["chunk", "counts"]
+        )
 
     schema = "chunk int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("chunk").applyInPandas(add, schema).collect()
+    rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect()
     if not rows:
         return np.zeros(1 << _CELL_BITS, np.int64)
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["chunk"])])

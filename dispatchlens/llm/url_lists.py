@@ -51,7 +51,8 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``lists``, the sorted names of the lists that held the URL at its ``fetched_at``,
     and ``blocked``, whether there are any.
 
-    An entry covers its domain and all domains below it, and paths that start with its own.
+    An entry covers its domain and all domains below it, and its path with all paths below that:
+    ``/en`` covers ``/en/news`` but not ``/enough``.
     URLs without a host and captures without a time are on no list. Other columns stay.
     """
     hosts = captures.select(host_of(F.col("url")).alias("__host")).where("__host is not null").distinct()
@@ -67,9 +68,12 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("__host").agg(F.collect_list(entry).alias("__history"))
     )
     path, at = F.regexp_extract("url", _PATH, 1), F.col("fetched_at")
+
+    def below(entry: Column) -> Column:
+        return (entry == "") | (path == entry) | path.startswith(F.concat(F.rtrim(entry, F.lit("/")), F.lit("/")))
+
     active = F.filter(
-        "__history",
-        lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])) & path.startswith(e["path"]),
+        "__history", lambda e: (e["valid_from"] <= at) & (e["valid_to"].isNull() | (at < e["valid_to"])) & below(e["path"])
     )
     names = F.array_sort(F.array_distinct(F.transform(active, lambda e: e["list"])))
     return (

@@ -285,3 +285,13 @@ def test_lists_apply_as_of_the_fetch(spark):
     assert [got[urls[0], t] for t in (9, 10, 19, 20, 30, None)] == [[], ["l"], ["l"], [], ["l"], []]
     assert [got[urls[1], t] for t in (9, 10, 20)] == [["m"], ["l", "m"], ["m"]]
     assert not any(v for (u, _), v in got.items() if u in urls[2:])
+
+
+def test_a_path_covers_what_lies_below_it_alone(spark, empty):
+    events = spark.createDataFrame(
+        [("en", "a.example", "/en", "add", 1), ("dir", "a.example", "/de/", "add", 1)], "list string, domain string, path string, action string, at int"
+    )
+    want = {"/en": ["en"], "/en/": ["en"], "/en/news?x": ["en"], "/enough": [], "": [], "/de/x": ["dir"], "/de": []}
+    captures = spark.createDataFrame([(p, f"http://a.example{p}", 2) for p in want], "path string, url string, fetched_at int")
+    assert {r.path: r.lists for r in url_lists.judge_captures(captures, events).collect()} == want
+    assert url_lists.judge_captures(captures.where("false"), events).count() == 0
