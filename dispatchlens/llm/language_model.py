@@ -1,21 +1,27 @@
-"""Score documents by masked pseudo-likelihood: how well both neighbours predict each word.
+"""Score documents by masked pseudo-likelihood: how well the words around each word predict it.
 
-A small network reads the word before and the word after a place and predicts the word in
-between. The sum of the logarithms of these probabilities over all places scores a document;
-per word, it tells fluent text of the corpus from lists, noise and foreign matter.
+A small network reads two words on each side of a place and predicts the word in between. The
+sum of the logarithms of these probabilities over all places scores a document; per word, it
+tells fluent text of the corpus from lists, noise and foreign matter.
 
-The network sees symbols: the most frequent words of the corpus, and for all other words one
-of a few classes by hash, times the word's own share of its class. So all the training needs from the corpus is how often each triple
-of symbols occurs. These counts take in every word of every document and are added up on the
-executors; training then costs the same for any amount of text. A place has only as many
-contexts as there are pairs of symbols, so the trained network is evaluated once for all of
-them and scoring a word is one look-up.
+The vocabulary grows with the corpus, with no fixed number of words: a word belongs to it from
+a number of occurrences that rises more slowly than the corpus does. Rarer words share classes,
+whose number grows too, and a word's probability is that of its class times its share of it.
+Words are the leaves of a Huffman tree, and the network decides at every fork between root and
+word. So a word costs a dozen small steps however large the vocabulary is, and the probabilities
+of all words add up to one.
 
-NULL, empty and blank texts have no places and score 0 with 0 words.
+Every window of every document takes part in training. Tasks train copies of the network on
+their own documents; Spark averages the copies, each vector weighted by how often a copy met it.
+So scores can change slightly when a table is divided differently. Repeated rows count repeatedly.
+
+NULL, empty and blank texts have no places and score 0 with 0 words. An empty table gives an
+empty result. Texts of any length are read whole, a slice of their windows at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,16 +34,18 @@ from dispatchlens.llm.texts import SPACES, Block, blocks, byte_codes, with_text_
 from dispatchlens.operators.storage import cut_lineage
 
 _CODES = byte_codes(SPACES, fold_case=True)
-#: Words with a symbol of their own, classes of other words, and the edge of a text.
-FREQUENT, CLASSES = 95, 32
-SYMBOLS = FREQUENT + CLASSES + 1
-EDGE = SYMBOLS - 1
-#: Other words are counted in so many cells, each within one class.
-CELLS = 1 << 18
+#: Where the words that predict a place stand.
+NEAR = (-2, -1, 1, 2)
+#: Numbers in the vector of a word or fork.
+WIDTH = 16
+#: A corpus of n words has at most this times the cube root of n in its vocabulary.
+RICHNESS = 400
+#: Windows that are computed at once.
+SLICE = 1 << 14
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (hash) and ``n``, added up within each task before anything is shuffled."""
+    """``word`` (hash) and ``n``, added up within each batch before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,143 +56,232 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _cell(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(CELLS)).astype(np.int64)
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """Sorted hashes of the frequent words; for each cell, the logarithm of its share of its class."""
+    """Symbols that the network knows: words by sorted hash, then classes of rarer words."""
 
     frequent: np.ndarray
-    share_of_class: np.ndarray
-
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        other = FREQUENT + _cell(hashes) % CLASSES
+    #: Occurrences of each symbol, and of all words.
+    counts: np.ndarray
+    n_words: int
+    #: For each cell of rare words, the logarithm of the share that each of its words has of their class.
+    shares: np.ndarray
+
+    @property
+    def edge(self) -> int:
+        """The symbol that stands before and after a text."""
+        return len(self.counts)
+
+    def symbols(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbol of each word, and the logarithm of its probability given that symbol."""
+        cell = (hashes & np.uint64(len(self.shares) - 1)).astype(np.int64)
+        rare = len(self.frequent) + cell % (len(self.counts) - len(self.frequent))
         if not len(self.frequent):
-            return other
+            return rare, self.shares[cell]
         at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == hashes, at, other)
-
-    def within_symbol(self, block: Block) -> np.ndarray:
-        """For each word, the logarithm of its probability given its symbol."""
-        hashes = words(block, _CODES).hashes
-        return np.where(self.symbols(hashes) < FREQUENT, 0.0, self.share_of_class[_cell(hashes)])
-
-    def triples(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the symbols before, after and of it as one number, and its text."""
-        found = words(block, _CODES)
-        symbol, text_of = self.symbols(found.hashes), found.text_of
-        before, after = np.full(len(symbol), EDGE), np.full(len(symbol), EDGE)
-        same = text_of[1:] == text_of[:-1]
-        before[1:][same] = symbol[:-1][same]
-        after[:-1][same] = symbol[1:][same]
-        return (before * SYMBOLS + after) * SYMBOLS + symbol, text_of
+        known = self.frequent[at] == hashes
+        return np.where(known, at, rare), np.where(known, np.float32(0), self.shares[cell])
 
 
 def vocabulary(docs: DataFrame) -> Vocabulary:
-    """The most frequent words (ties go to the smaller hash), and the counts of all others."""
+    """Count all words; those frequent enough for the size of the corpus get a symbol of their own."""
     counts = cut_lineage(word_counts(docs))
-    top = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    # At most one row per cell.
-    rows = (
-        counts.where(~F.col("word").isin(top)).groupBy(F.col("word").bitwiseAND(CELLS - 1).cast("int").alias("cell"))
-        .agg(F.sum("n").cast("double").alias("n")).toArrow()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    least = max(2, math.ceil(total ** (2 / 3) / RICHNESS))
+    # At most total / least rows.
+    top = counts.where(F.col("n") >= least).toArrow()
+    hashes = top.column("word").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    classes = max(16, len(hashes) // 8)
+    cells = 1 << max(12, (8 * len(hashes)).bit_length())
+    # One row for each cell at most.
+    rare = (
+        counts.where(F.col("n") < least).groupBy(F.col("word").bitwiseAND(cells - 1).alias("cell"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("different")).toArrow()
+    )
+    # Each cell has room for a word that the corpus doesn't hold.
+    n, different = np.ones(cells), np.ones(cells)
+    n[rare.column("cell").to_numpy()] += rare.column("n").to_numpy()
+    different[rare.column("cell").to_numpy()] += rare.column("different").to_numpy()
+    class_of = np.arange(cells) % classes
+    of_class = np.bincount(class_of, n, classes)
+    return Vocabulary(
+        hashes[order], np.concatenate([top.column("n").to_numpy()[order], of_class]), total,
+        np.log(n / different / of_class[class_of]).astype(np.float32),
     )
-    cells = np.ones(CELLS)
-    cells[rows.column("cell").to_numpy()] += rows.column("n").to_numpy()
-    classes = np.bincount(np.arange(CELLS) % CLASSES, cells)
-    share = np.log(cells / classes[np.arange(CELLS) % CLASSES])
-    return Vocabulary(np.sort(np.array(top, np.int64).view(np.uint64)), share)
-
-
-def triple_counts(docs: DataFrame, vocab: Vocabulary) -> np.ndarray:
-    """How often each symbol stands in each context, over all documents: [before, after, symbol]."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                np.add.at(total, vocab.triples(block)[0], 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["triple", "n"])
-
-    parts = docs.select("text").mapInArrow(count, "triple long, n long")
-    # One row per triple that occurs: at most SYMBOLS ** 3, about two million.
-    rows = parts.groupBy("triple").agg(F.sum("n").alias("n")).select(
-        F.col("triple").cast("int"), F.col("n").cast("double")
-    ).toArrow()
-    total = np.zeros(SYMBOLS**3)
-    total[rows.column("triple").to_numpy()] = rows.column("n").to_numpy()
-    return total.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
 
 
 @dataclass(frozen=True)
-class WindowNetwork:
-    """Both neighbours' vectors meet in a hidden layer, from which the word is predicted."""
-
-    before: np.ndarray
-    after: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
-
-    def log_probabilities(self) -> np.ndarray:
-        """For every context, the logarithm of each symbol's probability."""
-        return _log_softmax(self.hidden() @ self.out + self.bias)
+class Tree:
+    """Huffman tree over symbols: the forks on the way to each one, and the side to take (1 or -1)."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    #: For each fork, the logarithm of the odds of side 1 in the whole corpus.
+    odds: np.ndarray
+
+
+def huffman(counts: np.ndarray) -> Tree:
+    """Frequent symbols get short ways. Needs two symbols or more."""
+    n = len(counts)
+    order = np.argsort(counts, kind="stable")
+    leaves = counts[order].tolist()
+    weight, parent, side, odds = [], np.zeros(2 * n - 1, np.int64), np.ones(2 * n - 1, np.int8), np.zeros(n - 1)
+    leaf = inner = 0
+    for fork in range(n - 1):
+        pair = []
+        for _ in range(2):  # the lighter one of the next leaf and the next fork without a parent
+            if leaf < n and (inner >= len(weight) or leaves[leaf] <= weight[inner]):
+                pair.append((int(order[leaf]), leaves[leaf]))
+                leaf += 1
+            else:
+                pair.append((n + inner, weight[inner]))
+                inner += 1
+        (a, a_weight), (b, b_weight) = pair
+        parent[a] = parent[b] = n + fork
+        side[b] = -1
+        odds[fork] = math.log(a_weight / b_weight)
+        weight.append(a_weight + b_weight)
+    at, forks, sides = np.arange(n), [], []
+    while (at < 2 * n - 2).any():
+        inside = at < 2 * n - 2
+        forks.append(np.where(inside, parent[at] - n, -1))
+        sides.append(side[at])
+        at = np.where(inside, parent[at], at)
+    ways = np.array(forks).T
+    used = ways >= 0
+    sizes = used.sum(1)
+    return Tree(np.cumsum(sizes) - sizes, sizes, ways[used], np.array(sides).T[used].astype(np.float32), odds)
 
-    def hidden(self) -> np.ndarray:
-        pairs = self.before[:, None, :] + self.after[None, :, :]
-        return np.tanh(pairs).reshape(SYMBOLS**2, -1)
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
 
+@dataclass(frozen=True)
+class Network:
+    """All numbers of the network, a row each for symbols, the edge, forks and places.
 
-def train(counts: np.ndarray, hidden: int = 24, steps: int = 150, rate: float = 0.05, seed: int = 7) -> WindowNetwork:
-    """Fit the network to triple counts by Adam on the whole corpus at once.
+    The last column is the bias of a fork.
+    """
 
-    Every step uses every count, so the result depends on the counts alone, not on the order
-    or the partitions of the documents.
+    tree: Tree
+    values: np.ndarray
+
+    @property
+    def first_fork(self) -> int:
+        return len(self.tree.sizes) + 1
+
+    def slope(self, near: np.ndarray, symbol: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Logarithm of each symbol's probability between its neighbours.
+
+        To ``learn``, also how the sum of them changes with ``values``, and how often each row was used.
+        """
+        tree, places = self.tree, self.values[-len(NEAR) :, :WIDTH]
+        vectors = self.values[near, :WIDTH]
+        state = np.tanh(np.einsum("npk,pk->nk", vectors, places))
+        size = tree.sizes[symbol]
+        first = np.cumsum(size) - size
+        step = np.arange(size.sum()) + np.repeat(tree.starts[symbol] - first, size)
+        row, side = self.first_fork + tree.forks[step], tree.sides[step]
+        fork, seen = self.values[row], np.repeat(state, size, axis=0)
+        z = side * (np.einsum("ik,ik->i", seen, fork[:, :WIDTH]) + fork[:, WIDTH])
+        wrong = np.exp(-np.clip(z, -30, 30))
+        found = -np.add.reduceat(np.log1p(wrong), first)
+        if not learn:
+            return found, found, found
+        error = side * wrong / (1 + wrong)
+        back = np.add.reduceat(error[:, None] * fork[:, :WIDTH], first) * (1 - state**2)
+        rows = len(self.values)
+        up = np.zeros_like(self.values)
+        into = back[:, None, :] * places
+        for k in range(WIDTH):
+            up[:, k] = np.bincount(row, error * seen[:, k], rows) + np.bincount(near.ravel(), into[:, :, k].ravel(), rows)
+        up[:, WIDTH] = np.bincount(row, error, rows)
+        up[-len(NEAR) :, :WIDTH] = np.einsum("npk,nk->pk", vectors, back)
+        used = np.bincount(row, minlength=rows) + np.bincount(near.ravel(), minlength=rows)
+        used[-len(NEAR) :] = len(symbol)
+        return found, up, used
+
+
+def untrained(vocab: Vocabulary, seed: int = 7) -> Network:
+    """Predicts every word by its frequency alone."""
+    tree = huffman(vocab.counts)
+    symbols = len(vocab.counts)
+    values = np.zeros((2 * symbols + len(NEAR), WIDTH + 1), np.float32)
+    values[: symbols + 1, :WIDTH] = np.random.default_rng(seed).normal(0, 0.3, (symbols + 1, WIDTH))
+    values[symbols + 1 : 2 * symbols, WIDTH] = tree.odds
+    values[-len(NEAR) :, :WIDTH] = 1
+    return Network(tree, values)
+
+
+def windows_of(block: Block, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the symbols near it, its own, its logarithmic share of that, and its text."""
+    found = words(block, _CODES)
+    symbol, share = vocab.symbols(found.hashes)
+    text_of = found.text_of
+    near = np.full((len(symbol), len(NEAR)), vocab.edge)
+    for p, shift in enumerate(NEAR):
+        to, source = (slice(-shift, None), slice(None, shift)) if shift < 0 else (slice(None, -shift), slice(shift, None))
+        near[to, p] = np.where(text_of[to] == text_of[source], symbol[source], vocab.edge)
+    return near, symbol, share, text_of
+
+
+def train(docs: DataFrame, vocab: Vocabulary, rounds: int = 1, passes: int = 1, rate: float = 0.3) -> Network:
+    """Fit the network to all windows of ``docs``, averaging the tasks' copies after each of ``rounds``.
+
+    A task goes over each batch of its documents ``passes`` times. Step sizes fall for each number
+    by itself, with the square sum of its slopes.
     """
-    rng = np.random.default_rng(seed)
-    share = (counts / max(counts.sum(), 1)).reshape(SYMBOLS**2, SYMBOLS).astype(np.float32)
-    context = share.sum(1, keepdims=True)
-    start = np.log(share.sum(0) + 1e-6)
-    values = [
-        rng.normal(0, 0.3, (SYMBOLS, hidden)), rng.normal(0, 0.3, (SYMBOLS, hidden)),
-        rng.normal(0, 0.05, (hidden, SYMBOLS)), start,
-    ]
-    values = [v.astype(np.float32) for v in values]
-    first, second = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, steps + 1):
-        net = WindowNetwork(*values)
-        state = net.hidden()
-        error = np.exp(_log_softmax(state @ net.out + net.bias)) * context - share
-        back = ((error @ net.out.T) * (1 - state**2)).reshape(SYMBOLS, SYMBOLS, -1)
-        slopes = [back.sum(1), back.sum(0), state.T @ error, error.sum(0)]
-        for k, slope in enumerate(slopes):
-            first[k] = 0.9 * first[k] + 0.1 * slope
-            second[k] = 0.99 * second[k] + 0.01 * slope**2
-            step_size = rate * (1 - step / (steps + 1))
-            moved = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-            values[k] = (values[k] - step_size * moved).astype(np.float32)
-    return WindowNetwork(*values)
-
-
-def score_likelihood(docs: DataFrame, vocab: Vocabulary, network: WindowNetwork) -> DataFrame:
+    network = untrained(vocab)
+    columns = [f"c{k}" for k in range(WIDTH + 1)]
+    # A task has a hundred words or more for each symbol, so that copies stay small beside the text.
+    tasks = max(1, vocab.n_words // (100 * len(vocab.counts)))
+    batch_words = min(SLICE, max(512, len(vocab.counts) // 2))
+    for _ in range(rounds):
+        sent = docs.sparkSession.sparkContext.broadcast((vocab, network))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocab, start = sent.value
+            own = Network(start.tree, start.values.copy())
+            squares, uses = np.full_like(own.values, 1e-2), np.zeros(len(own.values), np.int64)
+            for batch in batches:
+                for block in blocks(batch.column(0)):
+                    near, symbol, _, _ = windows_of(block, vocab)
+                    for first in [*range(0, len(symbol), batch_words)] * passes:
+                        part = slice(first, first + batch_words)
+                        _, up, used = own.slope(near[part], symbol[part], learn=True)
+                        squares[...] += up * up
+                        own.values[...] += rate * up / np.sqrt(squares)
+                        uses += used
+            met = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(met), pa.array(uses[met]), *(pa.array(own.values[met, k]) for k in range(WIDTH + 1))],
+                names=["row", "uses", *columns],
+            )
+
+        copies = docs.select("text").coalesce(tasks).mapInArrow(
+            learn, "row long, uses long, " + ", ".join(f"{c} float" for c in columns)
+        )
+        # One row for each row of the network.
+        mean = copies.groupBy("row").agg(
+            *[(F.sum(F.col(c) * F.col("uses")) / F.sum("uses")).cast("float").alias(c) for c in columns]
+        ).toArrow()
+        values = network.values.copy()
+        values[mean.column("row").to_numpy()] = np.stack([mean.column(c).to_numpy() for c in columns], axis=1)
+        network = Network(network.tree, values)
+    return network
+
+
+def score_likelihood(docs: DataFrame, vocab: Vocabulary, network: Network) -> DataFrame:
     """Add ``n_words``, ``log_likelihood`` (the sum over all words) and ``mean_log_likelihood``."""
     sent = docs.sparkSession.sparkContext.broadcast((vocab, network))
-    table: np.ndarray | None = None
 
     def compute(block: Block) -> list:
-        nonlocal table
-        if table is None:
-            table = sent.value[1].log_probabilities().ravel()
-        triples, text_of = sent.value[0].triples(block)
+        vocab, network = sent.value
+        near, symbol, each, text_of = windows_of(block, vocab)
+        for first in range(0, len(symbol), SLICE):
+            part = slice(first, first + SLICE)
+            each[part] += network.slope(near[part], symbol[part], learn=False)[0]
         n = np.bincount(text_of, minlength=len(block))
-        each = table[triples] + sent.value[0].within_symbol(block)
         total = np.bincount(text_of, each, minlength=len(block))
         return [n, total, total / np.maximum(n, 1)]
 
@@ -194,4 +291,4 @@ def score_likelihood(docs: DataFrame, vocab: Vocabulary, network: WindowNetwork)
 def rate_likelihood(docs: DataFrame) -> DataFrame:
     """Train on all documents and score each of them."""
     vocab = vocabulary(docs)
-    return score_likelihood(docs, vocab, train(triple_counts(docs, vocab)))
+    return score_likelihood(docs, vocab, train(docs, vocab))

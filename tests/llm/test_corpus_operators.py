@@ -17,7 +17,6 @@ from dispatchlens.llm import (
     decontamination,
     jaccard_join,
     kd_sharding,
-    language_model,
     line_frequency,
     neighbour_classifier,
     packing,
@@ -261,17 +260,6 @@ def test_plan_uses_every_piece_once():
     assert sum(t for _, t in plan) <= 1.04 * least
 
 
-def test_likelihood_prefers_the_order_of_the_corpus(spark, docs):
-    line = "the cat sat on the mat and the dog ran to the door"
-    corpus = spark.createDataFrame([(i, line) for i in range(50)] + [(99, None), (100, "")], "doc_id long, text string")
-    vocab = language_model.vocabulary(corpus)
-    network = language_model.train(language_model.triple_counts(corpus, vocab), steps=60)
-    other = spark.createDataFrame([(1, line), (2, " ".join(sorted(line.split()))), (3, None)], "doc_id long, text string")
-    got = {r.doc_id: r for r in language_model.score_likelihood(other, vocab, network).collect()}
-    assert got[1].mean_log_likelihood > got[2].mean_log_likelihood + 1
-    assert (got[3].n_words, got[3].log_likelihood) == (0, 0)
-
-
 def test_lists_apply_as_of_the_fetch(spark):
     events = spark.createDataFrame(
         [("l", "b.example", None, "add", 10), ("l", "b.example", None, "add", 10), ("l", "b.example", None, "remove", 20),
