@@ -176,30 +176,50 @@ class Network:
         To ``learn``, also how the sum of them changes with ``values``, and how often each row was used.
         """
         tree, places = self.tree, self.values[-len(NEAR) :, :WIDTH]
+        # Words with the longest ways come first, so those with a next fork are always the first ones.
+        order = np.argsort(-tree.sizes[symbol].astype(np.int16), kind="stable")
+        near, symbol = near[order], symbol[order]
         vectors = self.values[near, :WIDTH]
         state = np.tanh(np.einsum("npk,pk->nk", vectors, places))
-        size = tree.sizes[symbol]
-        first = np.cumsum(size) - size
-        step = np.arange(size.sum()) + np.repeat(tree.starts[symbol] - first, size)
-        row, side = self.first_fork + tree.forks[step], tree.sides[step]
-        fork, seen = self.values[row], np.repeat(state, size, axis=0)
-        z = side * (np.einsum("ik,ik->i", seen, fork[:, :WIDTH]) + fork[:, WIDTH])
-        wrong = np.exp(-np.clip(z, -30, 30))
-        found = -np.add.reduceat(np.log1p(wrong), first)
+        size, start = tree.sizes[symbol], tree.starts[symbol]
+        found, back = np.zeros(len(symbol), np.float32), np.zeros_like(state)
+        # What each use of a row adds to its slope: first forks, then neighbours.
+        uses = int(size.sum()) + near.size if learn else 0
+        row_of, push = np.empty(uses, np.int64), np.empty((WIDTH + 1, uses), np.float32)
+        done = 0
+        columns = np.ascontiguousarray(state.T)  # sums by row are taken column by column
+        for step in range(size[0]):
+            n = int(np.searchsorted(-size, -step))
+            way = start[:n] + step
+            row, side = self.first_fork + tree.forks[way], tree.sides[way]
+            fork = np.take(self.values, row, axis=0)
+            z = side * (np.einsum("ik,ik->i", state[:n], fork[:, :WIDTH]) + fork[:, WIDTH])
+            wrong = np.exp(-np.clip(z, -30, 30))
+            found[:n] -= np.log1p(wrong)
+            if learn:
+                error = side * wrong / (1 + wrong)
+                back[:n] += error[:, None] * fork[:, :WIDTH]
+                part = slice(done, done + n)
+                row_of[part], push[WIDTH, part] = row, error
+                np.multiply(columns[:, :n], error, out=push[:WIDTH, part])
+                done += n
+        in_order = np.empty_like(found)
+        in_order[order] = found
         if not learn:
-            return found, found, found
-        error = side * wrong / (1 + wrong)
-        back = np.add.reduceat(error[:, None] * fork[:, :WIDTH], first) * (1 - state**2)
-        rows = len(self.values)
-        up = np.zeros_like(self.values)
-        into = back[:, None, :] * places
-        for k in range(WIDTH):
-            up[:, k] = np.bincount(row, error * seen[:, k], rows) + np.bincount(near.ravel(), into[:, :, k].ravel(), rows)
-        up[:, WIDTH] = np.bincount(row, error, rows)
+            return in_order, found, found
+        back *= 1 - state**2
+        columns = np.ascontiguousarray(back.T)
+        for place, symbols in zip(places, near.T):
+            part = slice(done, done + len(symbols))
+            row_of[part], push[WIDTH, part] = symbols, 0
+            np.multiply(columns, place[:, None], out=push[:WIDTH, part])
+            done += len(symbols)
+        count = len(self.values)
+        up = np.stack([np.bincount(row_of, column, count) for column in push], axis=1).astype(np.float32)
         up[-len(NEAR) :, :WIDTH] = np.einsum("npk,nk->pk", vectors, back)
-        used = np.bincount(row, minlength=rows) + np.bincount(near.ravel(), minlength=rows)
+        used = np.bincount(row_of, minlength=count)
         used[-len(NEAR) :] = len(symbol)
-        return found, up, used
+        return in_order, up, used
 
 
 def untrained(vocab: Vocabulary, seed: int = 7) -> Network:
