@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.operators import intervals, quality
-from dispatchlens.operators.storage import run_dir, written
+from dispatchlens.operators import intervals, quality, suggestions
+from dispatchlens.operators.storage import run_dir, stored, written
 from dispatchlens.plans.common import (
     CLEAN_CALLS_CTE,
     ENRICHED_COLUMNS_SQL,
@@ -188,3 +188,32 @@ UNION ALL SELECT 'sessions', (SELECT count(*) FROM agent_sessions)
 UNION ALL SELECT 'validated_calls', (SELECT count(*) FROM validated_calls)
 UNION ALL SELECT 'enriched_rows', (SELECT count(*) FROM enriched)"""
 
+
+def suggested_call_takers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls that fell between sessions, with the call-taker who most likely answered."""
+    built = agent_sessions_of(spark, tables_dir)
+    attributed = stored(
+        intervals.attribute_calls(validated_calls(spark, tables_dir), built).select(
+            "call_id", "ring_timestamp", "pickup_timestamp", "call_end_timestamp", "call_taker_station_id", "agent_id"
+        ),
+        "attributed-calls",
+    )
+    return suggestions.suggested_call_takers(attributed, quality.calls_outside_sessions(attributed, built))
+
+
+SUGGESTED_CALL_TAKERS_SQL = f"""
+WITH {ENRICHED_CTE},
+known AS (
+  SELECT call_taker_station_id AS st, hour(pickup_timestamp) AS h, agent_id AS a, count(*) AS n
+  FROM attributed WHERE agent_id IS NOT NULL GROUP BY ALL
+),
+then_there AS (SELECT st, h, a FROM known QUALIFY row_number() OVER (PARTITION BY st, h ORDER BY n DESC, a) = 1),
+there AS (
+  SELECT st, a FROM (SELECT st, a, sum(n) AS n FROM known GROUP BY st, a)
+  QUALIFY row_number() OVER (PARTITION BY st ORDER BY n DESC, a) = 1
+)
+SELECT c.call_id, c.call_taker_station_id, c.pickup_timestamp, coalesce(t.a, s.a) AS suggested_agent_id
+FROM attributed c
+LEFT JOIN then_there t ON t.st = c.call_taker_station_id AND t.h = hour(c.pickup_timestamp)
+LEFT JOIN there s ON s.st = c.call_taker_station_id
+WHERE c.agent_id IS NULL AND c.call_taker_station_id IN (SELECT station_id FROM agent_sessions)"""
