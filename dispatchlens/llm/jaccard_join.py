@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dispatchlens.llm.texts import SPACES, Block, blocks, byte_codes, mix, windows, with_text_columns, words
+from dispatchlens.llm.texts import SPACES, Block, blocks, byte_codes, frugal, mix, windows, with_text_columns, words
 from dispatchlens.operators.graph import connected_components
 from dispatchlens.operators.storage import cut_lineage, stored
 
@@ -92,7 +92,7 @@ def group_counts(docs: DataFrame) -> np.ndarray:
         )
 
     schema = "chunk int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect()
+    rows = docs.select("text").mapInArrow(frugal(count), schema).repartition("chunk").mapInArrow(frugal(add), schema).collect()
     if not rows:
         return np.zeros(1 << _CELL_BITS, np.int64)
     return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["chunk"])])
@@ -219,7 +219,7 @@ def _candidates(leaves: DataFrame, part: int, whole: int) -> DataFrame:
         if waiting:
             yield from join()
 
-    return leaves.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long").distinct()
+    return leaves.repartition("key").sortWithinPartitions("key").mapInArrow(frugal(search), "a long, b long").distinct()
 
 
 def _bounded(pairs: DataFrame, points: DataFrame, part: int, whole: int) -> DataFrame:
@@ -238,7 +238,7 @@ def _bounded(pairs: DataFrame, points: DataFrame, part: int, whole: int) -> Data
     return (
         pairs.join(points.select(F.col("doc_id").alias("a"), F.col("point").alias("point_a")), "a")
         .join(points.select(F.col("doc_id").alias("b"), F.col("point").alias("point_b")), "b")
-        .mapInArrow(check, "a long, b long")
+        .mapInArrow(frugal(check), "a long, b long")
     )
 
 
@@ -266,7 +266,7 @@ def _linked(pairs: DataFrame, points: DataFrame, texts: DataFrame, part: int, wh
     return cut_lineage(
         near.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .mapInArrow(check, "a long, b long")
+        .mapInArrow(frugal(check), "a long, b long")
     )
 
 

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructField, StructType
 from tiktoken import Encoding
 
 from dispatchlens.llm.numbering import number_within
+from dispatchlens.llm.texts import frugal
 from dispatchlens.operators.storage import cut_lineage
 
 _ID_BYTES = 4
@@ -86,7 +87,7 @@ def token_pieces(
                 ids = array("I", token_ids(encoding, text.as_py() or "")).tobytes() + end
                 for piece, (start, length) in enumerate(cut_points(len(ids) // _ID_BYTES, capacity)):
                     own = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
-                    rows.append((k, piece, start, length, zlib.crc32(own), own))
+                    rows.append((k, piece, start, length, zlib.crc32(own), own if with_ids else None))
             if rows:
                 place, piece, start, length, crc, own = zip(*rows)
                 columns = [
@@ -97,7 +98,7 @@ def token_pieces(
                     columns + ([pa.array(own, pa.binary())] if with_ids else []), names=schema.names
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(frugal(cut), schema)
 
 
 def _take(counts: np.ndarray, parts: tuple[int, ...]) -> int:

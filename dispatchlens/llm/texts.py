@@ -170,6 +170,21 @@ def windows(found: Words, length: int, whole_if_shorter: bool) -> Windows:
     return Windows(mix(hashes), text_of[starts], starts)
 
 
+def frugal(step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``step``, for ``mapInArrow``, with its unused memory handed back at the end of each task.
+
+    Spark keeps Python workers for later tasks. Both Arrow and the system's allocator would hold on
+    to what a finished task has freed, beside all that the next job of a chain needs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def with_text_columns(
     docs: DataFrame, schema: str, compute: Callable[[Block], list], text: str = "text"
 ) -> DataFrame:
@@ -197,7 +212,7 @@ def with_text_columns(
                 [batch.column(n) for n in old] + new, names=old + added.names
             )
 
-    return docs.mapInArrow(add, StructType(kept + added.fields))
+    return docs.mapInArrow(frugal(add), StructType(kept + added.fields))
 
 
 def keeping_columns(docs: DataFrame, added: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
