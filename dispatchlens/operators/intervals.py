@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.time import epoch_seconds_of, seconds_between, time_bucket
 from dispatchlens.operators.ordering import running_aggregate
-from dispatchlens.operators.storage import cut_lineage
+from dispatchlens.operators.storage import stored
 from dispatchlens.sources.tables import CALL_COLUMNS
 
 HOUR_SECONDS = 3_600
@@ -56,7 +56,11 @@ def with_covering_sessions(
 ) -> DataFrame:
     """Add ``out``: the sessions at the call's station that cover its pickup, an array of structs
     of ``login_time``, ``agent_id`` and ``logout_time``; empty when the station or the pickup is
-    NULL. Every call stays one row, whatever it matches."""
+    NULL. Every call stays one row, whatever it matches.
+
+    The lists are written as tables first. Spark guesses a list's size too low before it is built,
+    and would send lists of any number of sessions to every executor.
+    """
     usable = sessions.where(F.col("station_id").isNotNull() & F.col("login_time").isNotNull())
     lasting = F.col("logout_time").isNull() | (seconds_between("login_time", "logout_time") > LONG_SECONDS)
     listed = F.collect_list(F.struct("login_time", "agent_id", "logout_time"))
@@ -66,6 +70,7 @@ def with_covering_sessions(
         .groupBy(F.col("station_id").alias("__at"), "__hour").agg(listed.alias("__short"))
     )
     long = usable.where(lasting).groupBy(F.col("station_id").alias("__there")).agg(listed.alias("__long"))
+    short, long = stored(short, "sessions-by-hour"), stored(long, "lasting-sessions")
 
     def covering(name: str) -> F.Column:
         found = F.filter(name, lambda s: covers(F.col("pickup_timestamp"), s["login_time"], s["logout_time"]))
@@ -193,13 +198,12 @@ def enrich_calls(
     ``pickup_timestamp``, ``call_duration_seconds``, ``total_number_of_agents``.
 
     The on-shift counts -- one row per distinct pickup second, however many calls there
-    are -- are checkpointed to the shared folder; the latest pickup, which bounds how far
-    open sessions are listed, is read from that small table rather than from the calls.
-    Spark chooses how to join both the counts and the hour-bucketed sessions; pickup seconds
-    are an evenly spread key.
+    are -- are written to the shared folder. Spark chooses by size how to join both the counts
+    and the hour-bucketed sessions; pickup seconds are an evenly spread key.
     """
-    counts = cut_lineage(
-        open_sessions_at(validated_calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width)
+    counts = stored(
+        open_sessions_at(validated_calls, "pickup_timestamp", sessions, "__cnt", distinct_agents, bucket_width),
+        "on-shift-counts",
     )
     counted = with_open_sessions(
         validated_calls, sessions, "total_number_of_agents", distinct_agents, bucket_width, counts=counts
