@@ -92,3 +92,12 @@ def test_one_cell_has_no_score(spark):
     calls = spark.createDataFrame([("a", ring, 1.5, -1.5), ("b", ring, 1.5, -1.5)], "call_id string, ring_timestamp timestamp_ntz, latitude double, longitude double")
     assert [tuple(r) for r in places.call_hot_spots(calls).collect()] == [(1.5, -1.5, 2, None, False)]
     assert [tuple(r)[1:] for r in places.public_call_release(calls, 2).collect()] == [(2.0**-10, 1.5, -1.5, 2)]
+
+
+def test_formats_are_found_once_for_each_value(spark):
+    table = spark.createDataFrame([("a1", 1.5), ("a1", -20.0), (None, 1e20)], "t string, x double")
+    profile = formats.format_profile(table, "made_up")
+    rows = {(r.column_name, r.format): r.value_count for r in profile.collect()}
+    assert rows == {("t", "a9"): 2, ("t", "(null)"): 1, ("x", "9.9"): 1, ("x", "-99"): 1, ("x", "9" * 21): 1}
+    before_counting = profile._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[-1].split("\n", 1)[1]
+    assert "inline" in before_counting and "regexp_replace" not in before_counting
