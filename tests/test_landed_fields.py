@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.erlang import erlang_c_staff
 from dispatchlens.functions.time import epoch_to_wall_clock, strict_timestamp
+from dispatchlens.operators import landing
 from dispatchlens.operators.concurrency import agent_utilization
 from dispatchlens.operators.sampling import sample_per_group
 from dispatchlens.sources.landing import line_text, parse_number, split_fields
+from dispatchlens.sources.tables import LANDING_SCHEMA
 
 
 def plain_fields(line: str) -> list[str]:
@@ -74,3 +76,8 @@ def test_staffing_of_a_huge_load():
     assert 1_000_000 < agents < 1_003_000 and level >= 0.8
     with pytest.raises(ValueError, match="no number of agents"):
         erlang_c_staff(10.0, 300.0, 20.0, 1.0)
+
+
+def test_landed_lines_are_split_once(spark):
+    rows = landing.valid_call_rows(spark.createDataFrame([], LANDING_SCHEMA))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
