@@ -33,7 +33,8 @@ def streaming_hourly_load(spark: SparkSession, tables_dir: str, root: str | None
     """Hourly load maintained from the call and activity streams, late rows included."""
     root = root or run_dir(spark, "streaming_hourly_load")
     pipelines.maintain_enrichment(
-        spark, table_path(tables_dir, "call_records"), table_path(tables_dir, "agent_activity"), root
+        spark, table_path(tables_dir, "call_records"), table_path(tables_dir, "agent_activity"), root,
+        with_load=True,
     )
     return pipelines.hourly_load_table(spark, root)
 

@@ -118,13 +118,15 @@ def maintain_enrichment(
     activity_source: str | None,
     root: str,
     max_files: int | None = None,
+    with_load: bool = False,
 ) -> list[incremental.Commit]:
     """Feed the call and/or activity streams into the incremental enrichment state under
     ``root`` (starting empty) and return its commits once all input is consumed.
 
     Each micro-batch appends its call rows (repeats kept) and log rows, then re-enriches
-    the pickup dates the batch can change: a late logout that closes a session shown as
-    open, or a late login that splits one, corrects every affected row.
+    the calls the batch can change: a late logout that closes a session shown as
+    open, or a late login that splits one, corrects every affected row. ``with_load`` keeps
+    the hourly load table up to date, too.
     """
     state = posixpath.join(root, "state")
     if not incremental.read_commits(spark, state):
@@ -144,7 +146,8 @@ def maintain_enrichment(
         batch = batch.persist()
         new_calls = batch.where(F.col("kind") == "call").select(*CALL_COLUMNS)
         new_log = batch.where(F.col("kind") == "log").select(*[F.col(f"a_{c}").alias(c) for c in ACTIVITY_COLUMNS])
-        incremental.apply_batch(spark, state, prev, n, [], appended_calls=new_calls, new_activity=new_log)
+        incremental.apply_batch(spark, state, prev, n, [], appended_calls=new_calls, new_activity=new_log,
+                                with_load=with_load)
         batch.unpersist()
 
     _run(_tagged(calls, activity).writeStream.foreachBatch(apply), posixpath.join(root, "_checkpoint"))
