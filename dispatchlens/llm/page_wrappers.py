@@ -1,6 +1,6 @@
 """Extract the main text of web pages with templates learned per site.
 
-Pages of one site are filled into a few layouts. Some pages of each site are grouped by simple
+Pages of one site are filled into a few layouts. All pages of each site are grouped by simple
 tree matching, a group for each layout. Text that stands at the same place on nearly all pages
 of a group belongs to the template; all other text is what the site fills in. Every page of the
 site is then read without the template's text. Sites with few pages, and pages that would have
@@ -19,10 +19,10 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 from hashlib import blake2b
 from html import unescape
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -232,34 +232,34 @@ def match(a: list[Slot], b: list[Slot]) -> int:
     return before[-1]
 
 
-def layouts(pages: list[Node], alike: float = 0.6) -> list[list[Node]]:
-    """Group pages whose trees match the first one of the group in most of their slots."""
-    groups: list[tuple[list[Slot], int, list[Node]]] = []
-    for page in pages:
-        slots = _slots([c for c in page.children if isinstance(c, Node)])
-        size = sum(s.size() for s in slots)
-        for first, first_size, group in groups:
-            if 2 * match(first, slots) >= alike * (first_size + size):
-                group.append(page)
-                break
-        else:
-            groups.append((slots, size, [page]))
-    return [group for _, _, group in groups]
+def alike(a: list[Slot], b: list[Slot], share: float = 0.6) -> bool:
+    """Whether two trees match in most of their slots, so that their pages have one layout."""
+    sizes = [sum(s.size() for s in slots) for slots in (a, b)]
+    least = share * sum(sizes)
+    return 2 * min(sizes) >= least and (a == b or 2 * match(a, b) >= least)
 
 
-def template_text(pages: list[Node], least: int = 3, share: float = 0.75) -> set[int]:
-    """Keys of the blocks that pages of one layout have in common.
+def outline(page: Node) -> str:
+    """The slots of a page in page order, a line for each: its depth and kind."""
+    lines: list[str] = []
+    work = [(slot, 0) for slot in reversed(_slots([c for c in page.children if isinstance(c, Node)]))]
+    while work:
+        slot, depth = work.pop()
+        lines.append(f"{depth} {slot.kind}")
+        work.extend((s, depth + 1) for s in reversed(slot.inner))
+    return "\n".join(lines)
 
-    They stand on ``share`` of the pages and on ``least`` at least: two pages may have a
-    heading in common by chance. Pages with mostly the same text are copies and count once.
-    """
-    different: list[dict[int, int]] = []
-    for page in pages:
-        blocks = {_key(b): len(b[1]) for b in text_blocks(page)}
-        if not any(sum(n for k, n in blocks.items() if k in d) > 0.8 * sum(blocks.values()) for d in different):
-            different.append(blocks)
-    seen = Counter(k for blocks in different for k in blocks)
-    return {k for k, n in seen.items() if n >= max(least, share * len(different))}
+
+@lru_cache(maxsize=256)
+def slots_of(lines: str) -> list[Slot]:
+    """The slots that an outline describes."""
+    path = [Slot("", [])]
+    for line in lines.split("\n") if lines else ():
+        depth, kind = line.split(" ", 1)
+        del path[int(depth) + 1 :]
+        path.append(Slot(kind, []))
+        path[-2].inner.append(path[-1])
+    return path[0].inner
 
 
 def article(page: Node, template: set[int]) -> str:
@@ -269,36 +269,110 @@ def article(page: Node, template: set[int]) -> str:
     return "\n".join(text for _, text in own or blocks)
 
 
-def site_templates(pages: DataFrame, pages_per_site: int = 16) -> DataFrame:
-    """``site`` and ``template``, the keys of its layouts' own text, from up to ``pages_per_site`` pages.
+def _read_pages(pages: DataFrame) -> DataFrame:
+    """``site``, ``outline`` and ``blocks`` (key and length of each different one) of every page."""
 
-    The pages are drawn by hash, one from each of as many parts of the site, which needs no
-    sorting of a site's pages, however many it has.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trees = [parse(html.as_py()) for html in batch.column("html")]
+            blocks = [sorted({_key(b): len(b[1]) for b in text_blocks(tree)}.items()) for tree in trees]
+            blocks = [[{"key": k, "chars": n} for k, n in page] for page in blocks]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("site"), pa.array([outline(t) for t in trees], pa.string()),
+                    pa.array(blocks, pa.list_(pa.struct([("key", pa.int64()), ("chars", pa.int64())]))),
+                ],
+                names=["site", "outline", "blocks"],
+            )
+
+    schema = "site string, outline string, blocks array<struct<key: long, chars: long>>"
+    return pages.select("site", "html").mapInArrow(read, schema)
+
+
+def find_layouts(outlines: DataFrame, at_once: int = 16) -> DataFrame:
+    """``site``, ``outline`` and ``layout`` for each different ``site`` and ``outline``.
+
+    A few outlines of each site begin a layout, unless they are like one another. All others join
+    the first that they are like, and those like none go on to the next round, until none is left.
     """
-    drawn = (
-        pages.where(F.col("site").isNotNull())
-        .groupBy("site", F.pmod(F.xxhash64("url", "page_id"), F.lit(pages_per_site)).alias("part"))
-        .agg(F.min(F.struct(F.xxhash64("page_id", "url"), "page_id")).alias("first"))
-        .select(F.col("first.page_id").alias("page_id"))
-    )
 
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        trees = [parse(html) for html in group.sort_values("html")["html"].drop_duplicates()[:pages_per_site]]
-        found = set().union(*(template_text(layout) for layout in layouts(trees)))
-        return pd.DataFrame({"site": group["site"].iloc[:1], "template": [sorted(found)]})
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[str, str]] = []
+            for site, drawn in zip(batch.column("site").to_pylist(), batch.column("drawn").to_pylist()):
+                firsts: list[str] = []
+                for own in drawn:
+                    if not any(alike(slots_of(first), slots_of(own)) for first in firsts):
+                        firsts.append(own)
+                found.extend((site, first) for first in firsts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], names=["site", "first"]
+            )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("first").to_pylist(), batch.column("outline").to_pylist())
+            layout = [first if alike(slots_of(first), slots_of(own)) else None for first, own in pairs]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("site"), batch.column("outline"), pa.array(layout, pa.string())], names=["site", "outline", "layout"]
+            )
 
-    chosen = stored(drawn, "template-pages").distinct()
-    known = pages.where(F.col("site").isNotNull() & F.col("html").isNotNull())
-    return known.join(chosen, "page_id", "left_semi").select("site", "html").groupBy("site").applyInPandas(
-        learn, "site string, template array<long>"
+    rounds: list[DataFrame] = []
+    left = outlines
+    while not rounds or not left.isEmpty():
+        part = F.pmod(F.xxhash64("outline", F.lit(len(rounds))), F.lit(at_once))
+        drawn = left.groupBy("site", part.alias("part")).agg(F.min("outline").alias("outline"))
+        drawn = drawn.groupBy("site").agg(F.array_sort(F.collect_list("outline")).alias("drawn"))
+        firsts = stored(drawn.mapInArrow(begin, "site string, first string"), "layouts")
+        compared = left.join(firsts, "site").select("site", "outline", "first").mapInArrow(
+            compare, "site string, outline string, layout string"
+        )
+        rounds.append(stored(compared.groupBy("site", "outline").agg(F.min("layout").alias("layout")), "layouts-of-pages"))
+        left = rounds[-1].where("layout is null").select("site", "outline")
+        at_once = min(2 * at_once, 1024)
+    return reduce(DataFrame.union, [r.where("layout is not null") for r in rounds])
+
+
+def site_templates(pages: DataFrame, least: int = 3, share: float = 0.75) -> DataFrame:
+    """``site`` and ``template``, the keys of the blocks that pages of one layout have in common.
+
+    All pages count. A block of the template stands on ``share`` of the layout's pages and on
+    ``least`` at least: two pages may have a heading in common by chance. Equal pages count
+    once, and so do all pages with hardly any text but what most pages have: they are copies.
+    """
+    read = stored(_read_pages(pages.where(F.col("site").isNotNull() & F.col("html").isNotNull())), "page-blocks")
+    layouts = find_layouts(read.select("site", "outline").distinct())
+    of_layout = ["site", "layout"]
+    placed = stored(
+        read.distinct().join(layouts, ["site", "outline"]).select("site", F.xxhash64("layout").alias("layout"), "blocks"),
+        "pages-by-layout",
     )
 
+    def frequent(rows: DataFrame) -> DataFrame:
+        """Keys on enough pages of each layout. Rows that are ``copy`` count as one page."""
+        n = (F.count_if(~F.col("copy")) + F.max(F.col("copy").cast("int"))).alias("n")
+        blocks = rows.select(*of_layout, "copy", F.explode("blocks.key").alias("key")).groupBy(*of_layout, "key").agg(n)
+        # Written first, so that Spark knows how small it is and leaves the blocks of a large site where they are.
+        whole = stored(rows.groupBy(*of_layout).agg(n).withColumnRenamed("n", "pages"), "layout-sizes")
+        enough = F.col("n") >= F.greatest(F.lit(least), share * F.col("pages"))
+        return blocks.join(whole, of_layout).where(enough).select(*of_layout, "key")
+
+    first = frequent(placed.withColumn("copy", F.lit(False))).groupBy(*of_layout).agg(F.collect_set("key").alias("common"))
+
+    def chars(blocks: F.Column) -> F.Column:
+        return F.aggregate(blocks, F.lit(0).cast("long"), lambda n, b: n + b["chars"])
+
+    common = F.filter("blocks", lambda b: F.array_contains("common", b["key"]))
+    copy = F.coalesce(chars(common) > 0.8 * chars(F.col("blocks")), F.lit(False))
+    judged = placed.join(stored(first, "common-blocks"), of_layout, "left").select(*of_layout, "blocks", copy.alias("copy"))
+    return frequent(judged).groupBy("site").agg(F.collect_set("key").alias("template"))
+
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page: its article, a line for each block."""
     known = pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", _HOST, 1)).alias("site"))
     known = known.withColumn("site", F.when(F.col("site") != "", F.col("site")))
-    templates = stored(site_templates(known).where(F.size("template") > 0), "site-templates")
+    templates = stored(site_templates(known), "site-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

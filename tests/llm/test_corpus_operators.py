@@ -201,6 +201,27 @@ def test_all_that_varies_is_kept_and_notices_go(spark):
     assert got == {k: f"lead {k}\n{long[k]}" for k in range(8)}
 
 
+def test_templates_come_from_all_pages_of_a_site(spark):
+    # A rare layout with a notice of its own, and a site with one article at many addresses, all made up.
+    notice = "<section><ul><li>Call 112</li><li>Stay calm</li></ul><h2>Lines</h2><p>Open day and night</p></section>"
+    rows = [(k, f"http://d.example/{k}", f"<article><p>{_text(k, 20)}</p></article>") for k in range(300)]
+    rows += [(k, f"http://d.example/{k}", f"<div><h1>{k}</h1><p>{_text(k, 20)}</p>{notice}</div>") for k in range(300, 306)]
+    rows += [(k, f"http://e.example/{k}", f"<article><h1>{k}</h1><p>{BASE}</p></article>") for k in range(400, 406)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_wrappers.extract_articles(pages).collect()}
+    assert all(got[k] == _text(k, 20) for k in range(300))
+    assert all(got[k] == f"{k}\n{_text(k, 20)}" for k in range(300, 306))
+    assert all(got[k] == f"{k}\n{BASE}" for k in range(400, 406))
+
+
+def test_every_layout_is_found(spark):
+    outlines = [("s", "\n".join(f"0 {kind}{k}" for k in range(9))) for kind in "abcdefghij"]
+    outlines += [("s", o + "\n0 more") for _, o in outlines] + [("t", "")]
+    found = page_wrappers.find_layouts(spark.createDataFrame(outlines, "site string, outline string"), at_once=2).collect()
+    assert sorted((r.site, r.outline) for r in found) == sorted(outlines)
+    assert len({(r.site, r.layout) for r in found}) == 11 and all(r.layout[:4] == r.outline[:4] for r in found)
+
+
 @pytest.mark.parametrize("wrapper", ["content-sidebar-wrap", "page has-sidebar", "site comments-open"])
 @pytest.mark.parametrize("tag", ["article", "main"])
 def test_names_of_layouts_hide_no_article(wrapper, tag):
