@@ -11,7 +11,7 @@ files; give ``one_line_rows=True`` for a huge single file without line breaks in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -73,38 +73,44 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: l
     w.csv(path)
 
 
+_IS_INT, _IS_LONG, _IS_DOUBLE, _IS_TIME, _IS_TEXT = 1, 2, 4, 8, 16
+
+
+def _kind(cell: Column) -> Column:
+    """The narrowest kind that fits a cell, as a bit; 0 for an empty one."""
+    whole = F.when(cell.try_cast("int").isNotNull(), _IS_INT).when(cell.try_cast("bigint").isNotNull(), _IS_LONG)
+    return (
+        F.when(cell.isNull() | (cell == ""), 0)
+        .when(cell.rlike(_INT), whole.otherwise(_IS_DOUBLE))
+        .when(cell.rlike(_DOUBLE), _IS_DOUBLE)
+        .when(strict_timestamp(cell).isNotNull(), _IS_TIME)
+        .otherwise(_IS_TEXT)
+    )
+
+
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast each string column to the narrowest of int, bigint, double, timestamp_ntz or
     string that fits all of its non-empty cells (all-empty stays string).
 
-    One aggregate pass counts, per column, the cells failing each candidate type; the
-    schema follows from those counts. Timestamps are recognised only in the canonical
-    ``yyyy-MM-dd HH:mm:ss`` form and parsed without any time zone.
+    One aggregate pass gathers, per column, which kinds of cells it has; the schema follows
+    from those. A cell is tested only until its kind is known. Timestamps are recognised only in
+    the canonical ``yyyy-MM-dd HH:mm:ss`` form and parsed without any time zone.
     """
-    checks = []
-    for c in df.columns:
-        v = F.col(c)
-        present = v.isNotNull() & (v != "")
-        as_long = v.try_cast("bigint")
-        checks += [
-            F.count_if(present).alias(f"{c}__n"),
-            F.count_if(present & ~(v.rlike(_INT) & as_long.isNotNull())).alias(f"{c}__long"),
-            F.count_if(present & ~(v.rlike(_INT) & as_long.between(-(2**31), 2**31 - 1))).alias(f"{c}__int"),
-            F.count_if(present & ~v.rlike(_DOUBLE)).alias(f"{c}__double"),
-            F.count_if(present & strict_timestamp(v).isNull()).alias(f"{c}__ts"),
-        ]
-    row = df.agg(*checks).first()
+    # One cell a row: faster than tests of all columns side by side.
+    cells = df.select(F.posexplode(F.array(*[F.col(c).cast("string") for c in df.columns])).alias("at", "cell"))
+    found = dict(cells.groupBy("at").agg(F.bit_or(_kind(F.col("cell")))).collect())
     fields = []
-    for c in df.columns:
-        if row[f"{c}__n"] == 0:
+    for at, c in enumerate(df.columns):
+        kinds = found.get(at, 0)
+        if kinds == 0:
             t = StringType()
-        elif row[f"{c}__int"] == 0:
+        elif kinds == _IS_INT:
             t = IntegerType()
-        elif row[f"{c}__long"] == 0:
+        elif kinds <= _IS_INT | _IS_LONG:
             t = LongType()
-        elif row[f"{c}__double"] == 0:
+        elif kinds <= _IS_INT | _IS_LONG | _IS_DOUBLE:
             t = DoubleType()
-        elif row[f"{c}__ts"] == 0:
+        elif kinds == _IS_TIME:
             t = TimestampNTZType()
         else:
             t = StringType()

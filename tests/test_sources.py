@@ -58,3 +58,10 @@ def test_agents_by_score_order(spark):
     card = spark.createDataFrame([("B", 2.0), ("A", 2.0), ("C", None), ("D", 1.0)], "agent_id string, s double")
     assert [r.agent_id for r in scores.agents_by_score(card, "s").collect()] == ["D", "A", "B", "C"]
     assert [r.agent_id for r in scores.agents_by_score(card, "s", ascending=False).collect()] == ["A", "B", "D", "C"]
+
+
+def test_inferred_type_fits_every_cell(spark):
+    rows = [("1", "3000000000", "99999999999999999999", "", "2024-01-01 00:00:00", "1"), ("-2", "1", "1", None, "", "2024-01-01 00:00:00")]
+    table = csv_io.infer_types(spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string"))
+    assert [kind for _, kind in table.dtypes] == ["int", "bigint", "double", "string", "timestamp_ntz", "string"]
+    assert table.first().c == 1e20
