@@ -37,7 +37,7 @@ def run_enrichment_job(calls: DataFrame, activity: DataFrame, out: str, csv: boo
     """Take raw calls and the login/logout log from any source, clean, sessionize, validate,
     attribute and count. Returns the enriched table as written.
 
-    The folder ``out`` keeps the tables ``enriched`` (headered CSV files with ``csv``, otherwise
+    The folder ``out`` keeps the tables ``enriched`` (gzipped headered CSV files with ``csv``, otherwise
     Parquet), ``sessions``, ``stage_row_counts``, ``assignment_summary`` and ``unassigned_calls``.
     They replace those of the earlier run together, after all are written; a failed run leaves the
     earlier ones in place. ``storage.current_output(spark, out)`` names their folder. Reports are
@@ -51,7 +51,7 @@ def run_enrichment_job(calls: DataFrame, activity: DataFrame, out: str, csv: boo
         validated = quality.validate_stations(cleaning.clean_calls(calls), activity)
         enriched_calls = intervals.enrich_calls(validated, built)
         if csv:
-            csv_io.write_csv(enriched_calls, f"{folder}/enriched")
+            csv_io.write_csv(enriched_calls, f"{folder}/enriched", compression="gzip")
             table = csv_io.read_csv(spark, f"{folder}/enriched", enriched_calls.schema)
         else:
             table = _write_parquet(enriched_calls, f"{folder}/enriched")
@@ -75,7 +75,7 @@ def enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_csv_enrichment_job(spark: SparkSession, calls_path: str, activity_path: str, out: str) -> DataFrame:
     """The enrichment job from files to files: a calls CSV and an activity CSV in, the enriched
-    table out as headered CSV, with the reports beside it (see :func:`run_enrichment_job`)."""
+    table out as gzipped headered CSV, with the reports beside it (see :func:`run_enrichment_job`)."""
     calls, activity = csv_io.read_calls_csv(spark, calls_path), csv_io.read_activity_csv(spark, activity_path)
     return run_enrichment_job(calls, activity, out, csv=True)
 

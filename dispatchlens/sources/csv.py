@@ -65,9 +65,14 @@ def read_activity_csv(spark: SparkSession, path: str, one_line_rows: bool = Fals
     return rows.withColumn("timestamp_parsed", strict_timestamp("timestamp"))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Headered CSV files in one folder, written in parallel, replacing earlier output."""
-    w = df.write.mode(mode).options(**_CSV_OPTIONS)
+def write_csv(
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None, compression: str = "none"
+) -> None:
+    """Headered CSV files in one folder, written in parallel, replacing earlier output.
+
+    With ``compression="gzip"`` they take a fraction of the space; readers notice it by their names.
+    """
+    w = df.write.mode(mode).options(**_CSV_OPTIONS, compression=compression)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

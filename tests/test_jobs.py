@@ -93,6 +93,14 @@ def test_enrichment_from_files_to_files(spark, inputs):
     assert (summary.total_calls, summary.unassigned_calls) == (4, 0)
 
 
+def test_enriched_files_are_compressed(spark, inputs):
+    out = run_dir(spark, "test-compressed")
+    jobs.run_enrichment_job(*inputs, out, csv=True)
+    files = os.listdir(f"{current_output(spark, out)}/enriched".replace("file:", ""))
+    rows = [n for n in files if n.startswith("part-")]
+    assert rows and all(n.endswith(".csv.gz") for n in rows)
+
+
 def test_insights_read_what_the_enrichment_job_wrote(spark, data_root, monkeypatch):
     tables = f"{data_root}/sf0.001"
     jobs.enrichment_job(spark, tables)
